@@ -30,6 +30,8 @@ def _norm(v):
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
