@@ -548,3 +548,32 @@ SELECT t.l_partkey, t.n_lines, t.total_qty,
           (SELECT sum(b.l_quantity) FROM li b WHERE b.l_partkey = t.l_partkey AND b.unit_price <= a.unit_price) * 2 >= t.total_qty) AS wmedian
 FROM tot t
 """
+
+
+# ---------------------------------------------------------------- format round trip
+
+ROUNDTRIP_FORMATS = ("csv", "json", "orc")
+
+
+def format_roundtrip(spark: SparkSession, df: DataFrame, schema, out_dir: str) -> DataFrame:
+    """Write ``df`` in each format to its own folder, read it back with ``schema``,
+    fail on any difference, and return the read-backs stacked with a ``fmt`` column."""
+    from quarry.sources.formats import assert_same_rows, read_format, write_format
+    parts = []
+    for fmt in ROUNDTRIP_FORMATS:
+        path = f"{out_dir}/{fmt}"
+        write_format(df, fmt, path)
+        back = read_format(spark, fmt, path, schema)
+        assert_same_rows(df, back, fmt)
+        parts.append(back.select(F.lit(fmt).alias("fmt"), *df.columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def orders_format_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    from quarry.session import scratch_path
+    from quarry.sources.tables import SCHEMAS
+    return format_roundtrip(spark, Tables(spark, base_dir).orders, SCHEMAS["orders"],
+                            scratch_path(spark, "orders_roundtrip"))
