@@ -8,10 +8,11 @@ Only when it is unset (local runs, tests) is a private folder created.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,23 +43,23 @@ def ensure_session_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-_PRIVATE_ROOTS: dict[int, str] = {}
+_PRIVATE_ROOTS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, creating a private one only if unset."""
+    """The session's shared checkpoint folder, which ``checkpoint()`` then also uses.
+
+    When ``spark.checkpoint.dir`` is unset, a local session gets a private folder.
+    On a cluster that folder would be invisible to the other machines, so there
+    the missing setting is an error.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = _PRIVATE_ROOTS.get(id(sc))
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
-        root = tempfile.mkdtemp(prefix="quarry-ckpt-")
-        _PRIVATE_ROOTS[id(sc)] = root
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = _PRIVATE_ROOTS.setdefault(sc.applicationId, "") or tempfile.mkdtemp(prefix="quarry-ckpt-")
+        _PRIVATE_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -70,3 +71,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root and read back.
+
+    This cuts the lineage like a checkpoint, survives lost executors, and gives
+    later joins the table's true size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
