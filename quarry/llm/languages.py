@@ -28,7 +28,8 @@ PENALTY = 2.0
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 KNOWN_WORDS = 200_000
-PAIRS = 2_000_000
+#: Words times languages that are judged together.
+BATCH = 400_000
 
 
 def trigram_bins(text: bytes) -> np.ndarray:
@@ -159,7 +160,7 @@ class Identifier:
             if text and LETTER.search(text):
                 held.append((i, text.encode().lower().split()))
                 size += len(held[-1][1])
-            if held and (size * len(self.model.names) >= PAIRS or i == len(texts) - 1):
+            if held and (size * len(self.model.names) >= BATCH or i == len(texts) - 1):
                 self.judge(held, found)
                 held, size = [], 0
         if held:

@@ -27,10 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: No piece has a space mark after another character, so a text can be cut before each run of them.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: No piece goes on from another character to a space mark, or from a letter to a comma, full stop or
+#: line end. A text can be cut there, and fewer different words are left to encode.
+CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[A-Za-zÀ-ÿ][,.\n]")
+WORD = re.compile(f"{SPACE}*[A-Za-zÀ-ÿ]+(?![^{SPACE},.\n])|{SPACE}*[^{SPACE}]+|{SPACE}+")
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 NONE = np.int64(1) << 40
 
 
@@ -53,8 +55,8 @@ class PieceModel:
         bytes_ = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(p.is_byte(i) for i in bytes_):
             raise ValueError("the model has no byte pieces")
-        if any(re.search(f"[^{SPACE}]{SPACE}", x) for x, s in zip(pieces, special) if not s):
-            raise ValueError("the model has pieces that go on over a space")
+        if any(CROSSING.search(x) for x, s in zip(pieces, special) if not s):
+            raise ValueError("the model has pieces that go on over the end of a word")
         return cls(pieces, [p.get_score(i) for i in range(n)], [not s for s in special], bytes_,
                    p.encode("a") != p.encode(" a") or p.encode("a", out_type=str)[0].startswith(SPACE))
 
@@ -158,31 +160,32 @@ def sorted_positions(text: np.ndarray, depth: int) -> np.ndarray:
         rank[order] = np.cumsum(np.concatenate([[1], key[1:] != key[:-1]]))
 
 
-def occurrences(text: np.ndarray, order: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Range in ``order`` that begins with each piece, all pieces searched at once, character by character."""
-    low, high = np.zeros(len(pieces), np.int64), np.full(len(pieces), len(order))
-    padded = np.append(text, np.zeros(max(map(len, pieces)) + 1, text.dtype))
+def occurrences(text: np.ndarray, order: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Range in ``order`` that begins with each piece, a row of ``chars`` with zeros after its end.
 
-    def bound(low: np.ndarray, high: np.ndarray, depth: int, char: np.ndarray, after: bool) -> np.ndarray:
+    All pieces are searched at once, character by character.
+    """
+    low, high = np.zeros(len(chars), np.int64), np.full(len(chars), len(order))
+    padded = np.append(text, np.zeros(chars.shape[1] + 1, text.dtype))
+
+    def bound(low: np.ndarray, high: np.ndarray, depth: int, char: np.ndarray, after: int) -> np.ndarray:
         low, high = low.copy(), high.copy()
         while (open_ := low < high).any():
             middle = (low + high) // 2
-            seen = padded[order[np.minimum(middle, len(order) - 1)] + depth]
-            right = open_ & (seen <= char if after else seen < char)
+            right = open_ & (padded[order[np.minimum(middle, len(order) - 1)] + depth] < char + after)
             low = np.where(right, middle + 1, low)
             high = np.where(open_ & ~right, middle, high)
         return low
 
-    for depth in range(max(map(len, pieces))):
-        on = np.array([len(p) > depth for p in pieces]) & (low < high)
-        char = np.array([ord(p[depth]) if use else 0 for p, use in zip(pieces, on)], np.int64)
-        first = bound(low[on], high[on], depth, char[on], False)
-        low[on], high[on] = first, bound(first, high[on], depth, char[on], True)
+    for depth in range(chars.shape[1]):
+        on = np.flatnonzero((chars[:, depth] > 0) & (low < high))
+        first = bound(low[on], high[on], depth, chars[on, depth], 0)
+        low[on], high[on] = first, bound(first, high[on], depth, chars[on, depth], 1)
     return low, high
 
 
 #: Characters that are indexed together; a longer word is indexed alone.
-INDEXED = 1_000_000
+INDEXED = 300_000
 
 
 class Encoder:
@@ -192,6 +195,10 @@ class Encoder:
         self.model = model
         made = {p: i for p, i in model.ids.items() if len(p) == 1 or model.halves[i, 0] >= 0}
         self.pieces, self.piece_ids = list(made), np.array(list(made.values()), np.int64)
+        self.lengths = np.array([len(p) for p in self.pieces])
+        self.chars = np.zeros((len(self.pieces), self.lengths.max()), np.int64)
+        for row, p in zip(self.chars, self.pieces):
+            row[:len(p)] = [ord(c) for c in p]
         self.forget()
 
     def forget(self) -> None:
@@ -203,11 +210,11 @@ class Encoder:
         line = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(sizes + 1) - sizes - 1
-        order = sorted_positions(line, max(map(len, self.pieces)))
-        low, high = occurrences(line, order, self.pieces)
+        order = sorted_positions(line, self.chars.shape[1])
+        low, high = occurrences(line, order, self.chars)
         n = high - low
         begin = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        end = begin + np.repeat(np.fromiter(map(len, self.pieces), np.int64, len(n)), n)
+        end = begin + np.repeat(self.lengths, n)
         piece = np.repeat(self.piece_ids, n)
         unknown = len(self.model.pieces)
         covered = np.zeros(len(line), bool)
