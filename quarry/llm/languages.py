@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.word_hashes import Places
+
 BINS = 1 << 16
 ROUNDS = 12
 PENALTY = 2.0
@@ -137,18 +139,17 @@ class Identifier:
     """Applies a model to batches of texts and remembers the scores of frequent words."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.places, self.likely = model, {}, np.empty((0, len(model.names)))
+        self.model, self.places, self.likely = model, Places(), np.empty((0, len(model.names)))
 
     def word_places(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         if len(self.places) > KNOWN_WORDS:
-            self.places, self.likely = {}, self.likely[:0]
-        new = [w for w in dict.fromkeys(w for t in texts for w in t) if w not in self.places]
-        if new:
-            scores = self.model.word_scores(new)
-            scores = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
-            self.places.update(zip(new, range(len(self.likely), len(self.likely) + len(new))))
-            self.likely = np.concatenate([self.likely, scores])
-        return [np.fromiter(map(self.places.__getitem__, t), np.int64, len(t)) for t in texts]
+            self.places, self.likely = Places(), self.likely[:0]
+        found = [np.fromiter(map(self.places.__getitem__, t), np.int64, len(t)) for t in texts]
+        if self.places.new:
+            scores = self.model.word_scores(self.places.new)
+            self.places.new = []
+            self.likely = np.concatenate([self.likely, np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))])
+        return found
 
     def __call__(self, texts: list[str | None]) -> list[list[tuple[str, float]]]:
         """Languages of each text with their proportions, largest first; none for texts without a letter."""
@@ -184,13 +185,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> Column:
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<struct<lang: string, share: double>>")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         judge = Identifier(held.value)
         for texts in batches:
             yield pd.Series([[{"lang": k, "share": v} for k, v in t] for t in judge(texts.tolist())], dtype=object)
 
-    return languages(docs["text"])
+    # Marked as if it were random, so that a filter on the result doesn't run it a second time.
+    judged = F.pandas_udf(languages, "array<struct<lang: string, share: double>>").asNondeterministic()
+    return judged(docs["text"])
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,13 +26,16 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.word_hashes import Places
+
 SPACE = "▁"
 #: No piece goes on from another character to a space mark, or from a letter to a comma, full stop or
 #: line end. A text can be cut there, and fewer different words are left to encode.
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[A-Za-zÀ-ÿ][,.\n]")
 WORD = re.compile(f"{SPACE}*[A-Za-zÀ-ÿ]+(?![^{SPACE},.\n])|{SPACE}*[^{SPACE}]+|{SPACE}+")
 MODEL_FILE = "piece_bpe_32k.model"
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
+BATCH = 500
 NONE = np.int64(1) << 40
 
 
@@ -202,7 +205,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = Places()
         self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
@@ -254,26 +257,29 @@ class Encoder:
             width[lost] = [len(s) for s in spelled]
             own, piece = np.repeat(own, width), np.repeat(piece, width)
             piece[piece == unknown] = np.concatenate(spelled)
-        self.places.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.bincount(own, minlength=len(words))))
         self.flat = np.append(self.flat, piece.astype(np.int32))
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text ends in it."""
         mark = SPACE if self.model.dummy_prefix else ""
-        split = [WORD.findall(mark + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.places) > KNOWN_WORDS:
             self.forget()
-        if new := [w for w in dict.fromkeys(w for s in split for w in s) if w not in self.places]:
-            ends = np.cumsum([len(w) + 1 for w in new])
-            cuts = np.flatnonzero(np.diff(ends // INDEXED)) + 1
+        found = []
+        for text in texts:
+            words = WORD.findall(mark + text.replace(" ", SPACE)) if text else []
+            found.append(np.fromiter(map(self.places.__getitem__, words), np.int32, len(words)))
+        if new := self.places.new:
+            self.places.new = []
+            block = np.cumsum([len(w) + 1 for w in new]) // INDEXED
+            cuts = (np.flatnonzero(np.diff(block)) + 1).tolist()
             for a, b in zip([0, *cuts], [*cuts, len(new)]):
                 self.learn(new[a:b])
-        places = np.fromiter((p for s in split for p in map(self.places.__getitem__, s)), np.int64)
+        places = np.concatenate([np.empty(0, np.int32), *found])
         n = self.ends[places + 1] - self.ends[places]
         after = np.concatenate([[0], np.cumsum(n)])
         ids = self.flat[np.repeat(self.ends[places] - after[:-1], n) + np.arange(after[-1])]
-        return ids, after[np.cumsum([len(s) for s in split], dtype=np.int64)] if split else np.empty(0, np.int64)
+        return ids, after[np.cumsum([len(f) for f in found], dtype=np.int64)]
 
 
 def decode(model: PieceModel, ids: list[int]) -> str:
@@ -297,8 +303,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", model_file: str | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = model.value.encoder
         for whole in batches:
-            for at in range(0, whole.num_rows, 1_000):
-                batch = whole.slice(at, 1_000)
+            for at in range(0, whole.num_rows, BATCH):
+                batch = whole.slice(at, BATCH)
                 texts = batch.column(1).to_pylist()
                 ids, ends = encoder(texts)
                 starts = np.concatenate([[0], ends])

@@ -30,6 +30,19 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class Places(dict):
+    """Gives each word that is looked up a number, and lists the new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list = []
+
+    def __missing__(self, word: bytes | str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring stretches from the hashes of each; the order matters."""
     h = left * MIX + right
