@@ -99,12 +99,13 @@ def judge_urls(pages: DataFrame, links: DataFrame | None = None, rules: tuple =
                                               F.max(F.col("own") == "block").alias("blocked"))
                .where("blocked and not coalesce(allowed, false)").select("component"))
     blocked = groups.join(carried, "component", "left_semi").select(F.col("id").alias("blocked_url"))
-    own = rule_for(url_host(F.col("url")), url_path(F.col("url")), rules)
-    joined = pages.join(blocked, url_key(pages["url"]) == blocked["blocked_url"], "left").withColumn("own", own)
-    return joined.select(
-        *[pages[c] for c in pages.columns], url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-        F.col("own.rule").alias("rule"),
-        F.coalesce("own.verdict", F.when(F.col("blocked_url").isNotNull(), "block"), F.lit("allow")).alias("verdict"))
+    url = F.col("url")
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"), url_key(url).alias("key"),
+                        url_host(url).alias("host"), url_path(url).alias("path"))
+    own = rule_for(F.col("host"), F.col("path"), rules)
+    return rows.join(blocked, F.col("key") == F.col("blocked_url"), "left").select(
+        "page.*", "host", "path", own["rule"].alias("rule"),
+        F.coalesce(own["verdict"], F.when(F.col("blocked_url").isNotNull(), "block"), F.lit("allow")).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
