@@ -113,9 +113,10 @@ def user_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rerun_metrics_day(spark: SparkSession, user_events: DataFrame, fx: DataFrame, path: str, day: str) -> None:
-    """Recompute one event_day and replace only that day's partition."""
+    """Recompute one event_day and replace only that day's partition, also if no event is left on it."""
     d = F.lit(day).cast("date")
-    write_metrics(daily_metrics(user_events.where(F.col("event_day") == d), fx), path)
+    (daily_metrics(user_events.where(F.col("event_day") == d), fx).drop("event_day")
+     .write.mode("overwrite").parquet(f"{path}/event_day={day}"))
 
 
 # ---------------------------------------------------------------- late upsert

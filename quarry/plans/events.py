@@ -125,6 +125,9 @@ def _user_events(spark: SparkSession, base_dir: str) -> DataFrame:
 PROPS_SCHEMA = "product_id bigint, qty int, price string, order_ref string, code int"
 
 
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def typed_props(raw: DataFrame) -> DataFrame:
     """Typed fields from each distinct message's JSON props; broken props give nulls.
 
@@ -132,8 +135,8 @@ def typed_props(raw: DataFrame) -> DataFrame:
     (an integer for product_id, qty and code), leaving the other fields intact.
     """
     msgs = raw.dropDuplicates(["source_partition", "source_offset"])
-    whole = F.get_json_object(F.col("props"), "$")
-    valid = F.coalesce(whole.isNotNull() & F.ltrim(F.col("props")).startswith("{"), F.lit(False))
+    whole = F.schema_of_variant(F.try_parse_json("props"))
+    valid = F.coalesce(whole.startswith("OBJECT") & F.col("props").rlike(r"\}\s*$"), F.lit(False))
     j = F.from_json(F.col("props"), PROPS_SCHEMA)
 
     def keep(c: Column) -> Column:
@@ -144,7 +147,7 @@ def typed_props(raw: DataFrame) -> DataFrame:
             .select("event_id", "source_partition", "source_offset",
                     keep(F.col("j.product_id")).alias("product_id"),
                     keep(F.col("j.qty")).alias("qty"),
-                    keep(F.col("j.price").try_cast("double")).alias("price"),
+                    keep(F.when(F.col("j.price").rlike(DECIMAL), F.col("j.price").try_cast("double"))).alias("price"),
                     keep(F.col("j.order_ref")).alias("order_ref"),
                     keep(F.col("j.code")).alias("error_code"),
                     "props_valid"))

@@ -183,13 +183,16 @@ def above_customer_average(orders: DataFrame) -> DataFrame:
 
     An aggregate joined back (rather than a window over each customer) keeps
     a very large customer from landing whole in one task: the mean is
-    combined map-side and AQE can split a skewed join partition.
+    combined map-side and AQE can split a skewed join partition. Sums and the
+    comparison are decimal, so equal prices are never above their own mean.
     """
     o = orders.select("o_orderkey", "o_custkey", "o_totalprice").where(
         F.col("o_custkey").isNotNull() & F.col("o_totalprice").isNotNull())
-    avg = o.groupBy("o_custkey").agg(F.avg("o_totalprice").alias("cust_avg"))
+    exact = F.col("o_totalprice").cast("decimal(24,6)")
+    avg = (o.groupBy("o_custkey").agg(F.sum(exact).alias("total"), F.count(F.lit(1)).alias("n"))
+           .withColumn("cust_avg", F.col("total").cast("double") / F.col("n")))
     return (o.join(avg, "o_custkey")
-            .where(F.col("o_totalprice") > F.col("cust_avg"))
+            .where(exact * F.col("n") > F.col("total"))
             .select("o_orderkey", "o_custkey", "o_totalprice", "cust_avg"))
 
 

@@ -279,7 +279,8 @@ def heldout_flag(id_col: str) -> Column:
 
 def category_classifier(spark: SparkSession, v: DataFrame, out_dir: str) -> DataFrame:
     """One multinomial logistic regression per embedding model, trained on labelled
-    vectors outside the held-out buckets; every valid vector gets a prediction."""
+    vectors outside the held-out buckets. Every valid vector gets a row; where a model
+    has no labelled vectors, the prediction is null."""
     data = (v.select("vec_id", "model", "category", array_to_vector("u").alias("features"),
                      heldout_flag("vec_id").alias("heldout")).checkpoint())
     models = [r["model"] for r in data.select("model").distinct().collect()]
@@ -287,7 +288,10 @@ def category_classifier(spark: SparkSession, v: DataFrame, out_dir: str) -> Data
     for m in models:
         part = data.where(F.col("model") == m)
         train = part.where(F.col("category").isNotNull() & ~F.col("heldout"))
-        if train.select("category").distinct().count() < 2:
+        known = [r["category"] for r in train.select("category").distinct().limit(2).collect()]
+        if len(known) < 2:  # nothing to tell apart: the only category, or none
+            outs.append(part.select("vec_id", "model", F.lit(known[0] if known else None).cast("int").alias("pred"),
+                                    F.lit(1.0 if known else None).cast("double").alias("p_pred"), "heldout", "category"))
             continue
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=1e-4,
                                 family="multinomial")
@@ -297,8 +301,9 @@ def category_classifier(spark: SparkSession, v: DataFrame, out_dir: str) -> Data
             "vec_id", "model", F.col("prediction").cast("int").alias("pred"),
             F.array_max(vector_to_array("probability")).alias("p_pred"), "heldout", "category")
         outs.append(pred)
-    result = outs[0]
-    for o in outs[1:]:
+    result = data.where("false").select("vec_id", "model", F.col("category").alias("pred"),
+                                        F.lit(0.0).alias("p_pred"), "heldout", "category")
+    for o in outs:
         result = result.unionByName(o)
     result = result.checkpoint()
     (result.where(F.col("heldout") & F.col("category").isNotNull()).groupBy("model")
