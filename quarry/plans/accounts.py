@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import nfc
+from quarry.operators.components import connected_components
 from quarry.operators.scan import running_scan
 from quarry.plans.events import _user_events
 from quarry.plans.events import _with_clean as _wc
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
 
 VALUE_COLS = ["email", "display_name", "country", "plan", "marketing_opt_in"]
@@ -222,3 +223,31 @@ SELECT event_day, plan_key, count(DISTINCT user_id) AS n_active,
        count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS n_buyers,
        count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') / count(DISTINCT user_id) AS conversion
 FROM p GROUP BY event_day, plan_key""")
+
+
+# ---------------------------------------------------------------- identities
+
+def identity_clusters(changes: DataFrame) -> DataFrame:
+    """Accounts that share an e-mail address, directly or through others, as one identity each.
+
+    Every change counts. Each user is linked to the smallest user of each of their addresses, which
+    connects the same users as all pairs would, however many share an address.
+    """
+    email = F.lower(F.trim("email"))
+    used = stored(changes.where(F.col("user_id").isNotNull())
+                  .select("user_id", F.when(email != "", email).alias("email")).distinct(), "emails")
+    named = used.where(F.col("email").isNotNull())
+    first = named.groupBy("email").agg(F.min("user_id").alias("first"))
+    groups = connected_components(named.join(first, "email"), "user_id", "first")
+    users = (used.select("user_id").distinct().join(groups, F.col("user_id") == F.col("id"), "left")
+             .select("user_id", F.coalesce("component", "user_id").alias("identity_id")))
+    users = stored(users, "identities")
+    accounts = users.groupBy("identity_id").agg(F.count(F.lit(1)).alias("n_accounts"))
+    emails = (named.join(users, "user_id").select("identity_id", "email").distinct()
+              .groupBy("identity_id").agg(F.count(F.lit(1)).alias("n_emails")))
+    return (users.join(accounts, "identity_id").join(emails, "identity_id", "left")
+            .select("user_id", "identity_id", "n_accounts", F.coalesce("n_emails", F.lit(0)).alias("n_emails")))
+
+
+def account_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity_clusters(Tables(spark, base_dir).account_changes)
