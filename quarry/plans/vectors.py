@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.plans.corpus import md5_bucket
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import Tables
 
 # Expected number of elements per embedding model.
@@ -185,6 +185,7 @@ def exact_topk(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
 
 def vector_exact_topk(spark: SparkSession, base_dir: str, day: str = "2026-03-28") -> DataFrame:
     """Top ten neighbours of the vectors created on ``day`` (UTC)."""
+    checkpoint_root(spark)
     v = valid_vectors(Tables(spark, base_dir).vector_items).checkpoint()
     start = F.to_timestamp(F.lit(day))
     q = v.where((F.col("created_at") >= start) & (F.col("created_at") < start + F.expr("INTERVAL 1 DAY")))
@@ -235,6 +236,7 @@ def kmeans(v: DataFrame, k: int = 10, max_rounds: int = 100) -> tuple[DataFrame,
 
     Returns (assignments with distance, centroids per model).
     """
+    checkpoint_root(v.sparkSession)
     v = v.select("vec_id", "model", "u").checkpoint()
     cents = _init_centroids(v, k)
     state = v.withColumn("cluster", F.lit(-1))
@@ -316,3 +318,37 @@ def category_classifier(spark: SparkSession, v: DataFrame, out_dir: str) -> Data
 def vector_category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     v = valid_vectors(Tables(spark, base_dir).vector_items)
     return category_classifier(spark, v, scratch_path(spark, "vector_classifier"))
+
+
+# ---------------------------------------------------------------- near duplicates
+
+NEAR_COSINE = 0.9999
+CELL = 0.05
+CELL_DIMS = 5
+
+
+def near_identical_pairs(v: DataFrame, min_cosine: float = NEAR_COSINE, dims: int = CELL_DIMS) -> DataFrame:
+    """All pairs of one model's unit vectors ``u`` with a cosine of at least ``min_cosine``; none is missed.
+
+    Unit vectors with that cosine differ by at most ``reach`` in every component. The first ``dims``
+    components put each vector into one cell of a grid. The other side of the join also enters the neighbouring
+    cells that lie within reach, so each pair meets exactly once, and only vectors from one small region are compared.
+    """
+    reach = math.sqrt(2 * (1 - min_cosine)) + 1e-9
+    rounding = 1e-12
+
+    def cell(k: int, shift: float) -> Column:
+        return F.floor((F.coalesce(F.get("u", F.lit(k)), F.lit(0.0)) + shift) / CELL)
+
+    a = v.select("model", F.col("vec_id").alias("vec_a"), F.col("u").alias("ua"), *[cell(k, 0).alias(f"c{k}") for k in range(dims)])
+    b = v.select("model", F.col("vec_id").alias("vec_b"), F.col("u").alias("ub"), *[
+        F.array_distinct(F.array(cell(k, -reach), cell(k, reach))).alias(f"c{k}") for k in range(dims)])
+    for k in range(dims):
+        b = b.withColumn(f"c{k}", F.explode(f"c{k}"))
+    cosine = F.aggregate(F.zip_with("ua", "ub", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return (a.join(b, ["model", *[f"c{k}" for k in range(dims)]]).where("vec_a < vec_b")
+            .select("vec_a", "vec_b", cosine.alias("cosine")).where(F.col("cosine") >= min_cosine - rounding))
+
+
+def vector_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return near_identical_pairs(valid_vectors(Tables(spark, base_dir).vector_items))

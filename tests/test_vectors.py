@@ -128,3 +128,22 @@ def test_category_classifier_heldout(spark, data_root):
     for model, hits in acc.items():
         if len(hits) >= 100:
             assert sum(hits) / len(hits) >= 0.85, model
+
+
+def test_near_identical_pairs_are_complete(spark, sf001):
+    import numpy as np
+
+    from quarry.plans.vectors import near_identical_pairs, valid_vectors
+    from quarry.sources.tables import read_table
+
+    v = valid_vectors(read_table(spark, sf001, "vector_items")).select("vec_id", "model", "u")
+    rows = v.collect()
+    expected = {}
+    for model in {r.model for r in rows}:
+        own = sorted((r for r in rows if r.model == model), key=lambda r: r.vec_id)
+        ids, u = [r.vec_id for r in own], np.array([r.u for r in own], float)
+        near = u @ u.T
+        expected |= {(ids[i], ids[j]): near[i, j] for i, j in zip(*np.nonzero(near >= 0.9999)) if i < j}
+    got = {(r.vec_a, r.vec_b): r.cosine for r in near_identical_pairs(v).collect()}
+    assert expected and set(got) == set(expected)
+    assert all(abs(got[k] - c) < 1e-9 for k, c in expected.items())
