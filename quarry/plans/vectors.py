@@ -1,15 +1,9 @@
 """Embedding tables: validation and quarantine, array statistics, exact
 nearest neighbours, k-means clusters and a per-model category classifier.
 
-Scale notes:
-* One model holds almost all vectors, so nothing here groups a whole model
-  into one task. Per-model work is either a projection with that model's
-  small parameters inlined as literals (k-means centroids), an algebraic
-  aggregation keyed by (model, cluster), or an MLlib estimator.
-* Exact top-k broadcasts the query vectors in blocks of a checked size and
-  streams every candidate partition past them once. Dot products are NumPy
-  matrix products per Arrow batch; each batch keeps only its own top k per
-  query, so the shuffle carries k rows per query and batch, never pairs.
+One model holds almost all vectors, so nothing here groups a whole model into
+one task: neighbours are found between blocks of vectors, clusters from sums that
+each task makes, and the classifier is an MLlib estimator.
 """
 
 from __future__ import annotations
@@ -23,15 +17,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.operators.nearest import best_of_blocks, packed
 from quarry.plans.corpus import md5_bucket
-from quarry.session import checkpoint_root, scratch_path
+from quarry.session import checkpoint_root, scratch_path, stored
 from quarry.sources.tables import Tables
 
 # Expected number of elements per embedding model.
 MODEL_DIMS = {"enc-a-48": 48, "enc-b-32": 32}
-QUERY_BLOCK_ROWS = 100_000
+
+# The approximate index is tuned on this many vectors of each model, to find this share of their neighbours.
+TUNING_QUERIES = 200
+TUNING_RECALL = 0.97
 
 
 def _dim_expected(model: Column) -> Column:
@@ -119,157 +116,191 @@ FROM vector_items WHERE embedding IS NOT NULL
 """
 
 
-# ---------------------------------------------------------------- exact top-k
-
-_PAIR_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("neighbor_id", T.LongType()),
-                             T.StructField("cosine", T.DoubleType())])
-
-
-def _topk_partials(block, k: int):
-    """mapInPandas body: per batch and model, the k best candidates of every query."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        queries = block.value
-        for b in batches:
-            parts = []
-            for model, g in b.groupby("model"):
-                if model not in queries:
-                    continue
-                q_ids, q_mat = queries[model]
-                c_ids = g["vec_id"].to_numpy(dtype=np.int64)
-                c_mat = np.stack(g["u"].to_numpy()).astype(np.float64)
-                s = c_mat @ q_mat.T
-                s[c_ids[:, None] == q_ids[None, :]] = -np.inf
-                kk = min(k, len(c_ids))
-                top = np.argpartition(-s, kk - 1, axis=0)[:kk] if kk < len(c_ids) else \
-                    np.tile(np.arange(len(c_ids))[:, None], (1, len(q_ids)))
-                cos = np.take_along_axis(s, top, axis=0)
-                keep = np.isfinite(cos)
-                parts.append(pd.DataFrame({
-                    "query_id": np.broadcast_to(q_ids[None, :], top.shape)[keep],
-                    "neighbor_id": c_ids[top][keep], "cosine": cos[keep]}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-    return run
-
+# ---------------------------------------------------------------- nearest neighbours
 
 def exact_topk(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Exact k nearest candidates by cosine for every query, same model, never the query itself.
 
-    Both inputs carry (vec_id, model, u) with ``u`` a unit vector. Queries are
-    broadcast in blocks of at most QUERY_BLOCK_ROWS; every block is processed.
+    Both inputs carry (vec_id, model, u) with ``u`` a unit vector. The candidates of a model, which may be
+    nearly all of them, are dealt to as many tasks as the session shuffles to.
     """
-    spark = candidates.sparkSession
-    n_q = queries.count()
-    n_blocks = max(1, math.ceil(n_q / QUERY_BLOCK_ROWS))
-    cand = candidates.select("vec_id", "model", "u")
-    partials = []
-    for b in range(n_blocks):
-        # Blocks partition the queries by id hash; every block is run, so every query is answered.
-        qb = queries if n_blocks == 1 else queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == b)
-        by_model: dict[str, tuple[list, list]] = {}
-        for r in qb.select("vec_id", "model", "u").toLocalIterator():
-            ids, vecs = by_model.setdefault(r["model"], ([], []))
-            ids.append(r["vec_id"])
-            vecs.append(r["u"])
-        block = spark.sparkContext.broadcast(
-            {m: (np.asarray(ids, dtype=np.int64), np.asarray(vecs, dtype=np.float64)) for m, (ids, vecs) in
-             by_model.items()})
-        partials.append(cand.mapInPandas(_topk_partials(block, k), _PAIR_SCHEMA))
-    allp = partials[0]
-    for p in partials[1:]:
-        allp = allp.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id"))
-    return (allp.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int"), "neighbor_id", "cosine"))
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return best_of_blocks(packed(queries.withColumnRenamed("model", "cell")),
+                          packed(candidates.withColumnRenamed("model", "cell")), k, tasks)
 
 
 def vector_exact_topk(spark: SparkSession, base_dir: str, day: str = "2026-03-28") -> DataFrame:
     """Top ten neighbours of the vectors created on ``day`` (UTC)."""
-    checkpoint_root(spark)
-    v = valid_vectors(Tables(spark, base_dir).vector_items).checkpoint()
+    v = valid_vectors(Tables(spark, base_dir).vector_items)
     start = F.to_timestamp(F.lit(day))
     q = v.where((F.col("created_at") >= start) & (F.col("created_at") < start + F.expr("INTERVAL 1 DAY")))
     return exact_topk(v, q)
 
 
+def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, tuning: int = TUNING_QUERIES) -> DataFrame:
+    """About the k nearest vectors of the same model for every vector of ``v`` (vec_id, model, u).
+
+    A model's n vectors are stored in about sqrt(n) cells, each around a sampled vector, and every vector looks
+    for neighbours in the cells nearest to it. How many cells that takes depends on the data, so the exact
+    neighbours of ``tuning`` vectors per model decide it: as many as hold the share ``recall`` of them.
+    Equal vectors are searched for once: each distinct one keeps its k + 1 smallest ids,
+    which is all that any answer can need, so a large group of copies doesn't fill a cell.
+    """
+    v = stored(v.select("vec_id", "model", "u"), "vectors")
+    same = Window.partitionBy("model", "u")
+    first = stored(v.withColumn("place", F.row_number().over(same.orderBy("vec_id"))).where(F.col("place") <= k + 1),
+                   "first_copies")
+    distinct = first.where("place = 1").select("vec_id", "model", "u")
+
+    def sample(model: str, n: int, seed: int) -> DataFrame:
+        return distinct.where(F.col("model") == model).orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(n)
+
+    sizes = {r["model"]: r["count"] for r in distinct.groupBy("model").count().collect()}
+    centres = {m: np.array([r["u"] for r in sample(m, math.isqrt(n - 1) + 1, 0).collect()]) for m, n in sizes.items()}
+
+    def in_cells(probes: dict[str, int]) -> DataFrame:
+        """``distinct`` with the ``cells`` nearest to each vector, the nearest first."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                for model, rows in pdf.groupby("model"):
+                    for part in (rows.iloc[i:i + 1024] for i in range(0, len(rows), 1024)):
+                        near = np.argsort(-(np.stack(part["u"]) @ centres[model].T), axis=1)[:, :probes[model]]
+                        yield part.assign(cells=[[f"{model}/{c}" for c in row] for row in near])
+
+        return distinct.mapInPandas(run, "vec_id long, model string, u array<double>, cells array<string>")
+
+    home = stored(in_cells(dict.fromkeys(sizes, 1)).withColumn("cell", F.col("cells")[0]).drop("cells"), "home_cells")
+    probes = {}
+    for model in sizes:
+        asked = stored(sample(model, tuning, 1), "tuning")
+        exact = exact_topk(distinct.where(F.col("model") == model), asked, k).select("query_id", F.col("neighbor_id").alias("vec_id"))
+        vectors = {r["vec_id"]: np.array(r["u"]) for r in asked.collect()}
+        places = []
+        for r in exact.join(home, "vec_id").select("query_id", "cell").collect():
+            near = centres[model] @ vectors[r["query_id"]]
+            places.append(1 + (near > near[int(r["cell"].rpartition("/")[2])]).sum())
+        probes[model] = int(np.quantile(places, recall, method="higher")) if places else 1
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        return packed(rows.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell"))
+
+    near = best_of_blocks(blocks(in_cells(probes).withColumn("cell", F.explode("cells"))), blocks(home), k)
+    # Back from distinct vectors to all: every copy has the others of its group and the copies of near vectors.
+    own = distinct.select(F.col("vec_id").alias("query_id"), F.col("vec_id").alias("group"), F.lit(1.0).alias("cosine"))
+    groups = near.select("query_id", F.col("neighbor_id").alias("group"), "cosine").union(own)
+    heads = distinct.select("model", "u", F.col("vec_id").alias("head"))
+    copies = first.join(heads, ["model", "u"]).select(F.col("head").alias("group"), F.col("vec_id").alias("neighbor_id"))
+    best = Window.partitionBy("query_id").orderBy(F.col("cosine").desc(), "neighbor_id")
+    answers = (groups.join(copies, "group").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+               .select(F.col("query_id").alias("head"), "neighbor_id", "cosine"))
+    members = v.join(heads, ["model", "u"]).select("vec_id", "head")
+    order = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), "neighbor_id")
+    return (members.join(answers, "head").where("vec_id <> neighbor_id")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("vec_id", "rank", "neighbor_id", "cosine"))
+
+
+def vector_ann_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate_topk(valid_vectors(Tables(spark, base_dir).vector_items))
+
+
 # ---------------------------------------------------------------- k-means
 
-def _centroid_literal(centroids: dict[str, list[list[float]]], model: Column) -> Column:
-    """Per row, the array of its model's centroids (inlined literals; k x dim values per model)."""
-    e = F.lit(None).cast("array<array<double>>")
-    for m, cs in centroids.items():
-        lit = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in cs])
-        e = F.when(model == m, lit).otherwise(e)
-    return e
+def _distances(u: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return ((u[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
+
+
+def _nearest(u: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centroid and squared distance; the smaller number wins a tie within 1e-9."""
+    d = _distances(u, centroids)
+    cluster = (np.sqrt(d) <= np.sqrt(d.min(axis=1, keepdims=True)) + 1e-9).argmax(axis=1)
+    return cluster, d[np.arange(len(u)), cluster]
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+def _by_model(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    for pdf in batches:
+        for model, rows in pdf.groupby("model"):
+            yield model, rows["vec_id"].to_numpy(np.int64), np.stack(rows["u"])
 
 
-def _nearest(u: Column, cents: Column) -> Column:
-    """struct(d2, cluster) of the nearest centroid; the smaller index wins a tie."""
-    ds = F.transform(cents, lambda c, i: F.struct(_sq_dist(u, c).alias("d2"), i.alias("cluster")))
-    return F.array_min(ds)
+def _farthest(v: DataFrame, centroids: dict[str, np.ndarray]) -> dict[str, tuple[float, list[float]]]:
+    """Per model the vector with the greatest distance to its nearest centroid; the smallest id wins a tie."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for model, ids, u in _by_model(batches):
+            d = _distances(u, centroids[model]).min(axis=1)
+            i = np.lexsort((ids, -d))[0]
+            yield pd.DataFrame({"model": [model], "d": [d[i]], "id": [-ids[i]], "u": [u[i]]})
+
+    found = v.mapInPandas(run, "model string, d double, id long, u array<double>")
+    return {r["model"]: (r["m"]["d"], r["m"]["u"])
+            for r in found.groupBy("model").agg(F.max(F.struct("d", "id", "u")).alias("m")).collect()}
 
 
-def _init_centroids(v: DataFrame, k: int) -> dict[str, list[list[float]]]:
-    """Farthest-point seeds per model: the vector with the smallest id hash first, then
-    repeatedly the vector farthest from all chosen seeds (k passes over the data)."""
-    first = (v.withColumn("h", F.xxhash64("vec_id")).groupBy("model")
-             .agg(F.min_by("u", F.struct("h", "vec_id")).alias("u")).collect())
-    cents = {r["model"]: [list(r["u"])] for r in first}
+def _first_centroids(v: DataFrame, k: int) -> dict[str, np.ndarray]:
+    """Farthest-point seeds per model: the vector with the smallest id hash, then always the one
+    farthest from all chosen ones. A model with fewer distinct vectors gets fewer."""
+    first = (v.groupBy("model").agg(F.min_by("u", F.struct(F.xxhash64("vec_id"), "vec_id")).alias("u")).collect())
+    centroids = {r["model"]: np.array([r["u"]]) for r in first}
     for _ in range(1, k):
-        d = v.select("model", "vec_id", "u",
-                     F.array_min(F.transform(_centroid_literal(cents, F.col("model")),
-                                             lambda c: _sq_dist(F.col("u"), c))).alias("d"))
-        far = d.groupBy("model").agg(F.max_by("u", F.struct("d", F.col("vec_id") * -1)).alias("u"),
-                                     F.max("d").alias("dmax")).collect()
-        for r in far:
-            if r["dmax"] > 0:
-                cents[r["model"]].append(list(r["u"]))
-    return cents
+        for model, (d, u) in _farthest(v, centroids).items():
+            if d > 0:
+                centroids[model] = np.vstack([centroids[model], u])
+    return centroids
 
 
-def kmeans(v: DataFrame, k: int = 10, max_rounds: int = 100) -> tuple[DataFrame, dict]:
-    """Lloyd iterations per model to a fixed point (no assignment changes) or max_rounds.
+def kmeans(v: DataFrame, k: int = 10, max_rounds: int = 100) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """Lloyd iterations per model until no vector changes its cluster, or ``max_rounds``.
 
-    Returns (assignments with distance, centroids per model).
+    The vectors are stored once. A round reads them and brings back one row of sums per cluster and batch,
+    added up by Spark; whether a vector moved follows from the centroids of this round and the last one.
+    A cluster that loses all members restarts at the vector farthest from its centroid.
+    Returns the assignments with their distance, and the centroids per model.
     """
-    checkpoint_root(v.sparkSession)
-    v = v.select("vec_id", "model", "u").checkpoint()
-    cents = _init_centroids(v, k)
-    state = v.withColumn("cluster", F.lit(-1))
+    v = stored(v.select("vec_id", "model", "u"), "vectors")
+    centroids, before = _first_centroids(v, k), None
     for _ in range(max_rounds):
-        near = _nearest(F.col("u"), _centroid_literal(cents, F.col("model")))
-        state = state.select("vec_id", "model", "u", F.col("cluster").alias("prev"),
-                             near["cluster"].alias("cluster")).checkpoint()
-        dim = max(len(c[0]) for c in cents.values())
-        stats = (state.groupBy("model", "cluster")
-                 .agg(F.count_if(F.col("cluster") != F.col("prev")).alias("moved"),
-                      *[F.avg(F.try_element_at("u", F.lit(i + 1))).alias(f"c{i}") for i in range(dim)])
-                 .collect())
-        moved = sum(r["moved"] for r in stats)
-        for r in stats:
-            d = len(cents[r["model"]][0])
-            cents[r["model"]][r["cluster"]] = [r[f"c{i}"] for i in range(d)]
-        state = state.drop("prev")
-        if moved == 0:
+        def sums(batches: Iterator[pd.DataFrame], now=centroids, last=before) -> Iterator[pd.DataFrame]:
+            for model, _, u in _by_model(batches):
+                cluster = _nearest(u, now[model])[0]
+                moved = np.ones(len(u), bool) if last is None else cluster != _nearest(u, last[model])[0]
+                for c in np.unique(cluster):
+                    own = cluster == c
+                    yield pd.DataFrame({"model": model, "cluster": c, "n": own.sum(), "moved": moved[own].sum(),
+                                        "i": np.arange(u.shape[1]), "x": u[own].sum(axis=0)})
+
+        parts = v.mapInPandas(sums, "model string, cluster int, n long, moved long, i int, x double")
+        total = parts.groupBy("model", "cluster", "i").agg(*[F.sum(c).alias(c) for c in ("n", "moved", "x")]).collect()
+        means = {m: np.full_like(c, np.nan) for m, c in centroids.items()}
+        for r in total:
+            means[r["model"]][r["cluster"], r["i"]] = r["x"] / r["n"]
+        empty = {m: np.flatnonzero(np.isnan(c).any(axis=1)) for m, c in means.items()}
+        while any(len(e) for e in empty.values()):
+            filled = {m: c[~np.isnan(c).any(axis=1)] for m, c in means.items()}
+            far = _farthest(v, filled)
+            for m, e in empty.items():
+                if len(e):
+                    means[m][e[0]], empty[m] = far[m][1], e[1:]
+        if not any(r["moved"] for r in total):
             break
-    near = _nearest(F.col("u"), _centroid_literal(cents, F.col("model")))
-    out = state.select("vec_id", "model", F.col("cluster").cast("int"), F.sqrt(near["d2"]).alias("dist"))
-    return out, cents
+        before, centroids = centroids, means
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for model, ids, u in _by_model(batches):
+            cluster, d = _nearest(u, centroids[model])
+            yield pd.DataFrame({"vec_id": ids, "model": model, "cluster": cluster, "dist": np.sqrt(d)})
 
+    return v.mapInPandas(assign, "vec_id long, model string, cluster int, dist double"), centroids
 
-def write_centroids(spark: SparkSession, cents: dict, path: str) -> None:
-    rows = [(m, i, [float(x) for x in c]) for m, cs in cents.items() for i, c in enumerate(cs)]
+
+def write_centroids(spark: SparkSession, centroids: dict[str, np.ndarray], path: str) -> None:
+    rows = [(m, i, c.tolist()) for m, cs in centroids.items() for i, c in enumerate(cs)]
     (spark.createDataFrame(rows, "model string, cluster int, centroid array<double>")
      .write.mode("overwrite").partitionBy("model").parquet(path))
 
 
 def vector_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
-    assigned, cents = kmeans(valid_vectors(Tables(spark, base_dir).vector_items))
-    write_centroids(spark, cents, scratch_path(spark, "kmeans_centroids"))
+    assigned, centroids = kmeans(valid_vectors(Tables(spark, base_dir).vector_items))
+    write_centroids(spark, centroids, scratch_path(spark, "kmeans_centroids"))
     return assigned
 
 
@@ -283,6 +314,7 @@ def category_classifier(spark: SparkSession, v: DataFrame, out_dir: str) -> Data
     """One multinomial logistic regression per embedding model, trained on labelled
     vectors outside the held-out buckets. Every valid vector gets a row; where a model
     has no labelled vectors, the prediction is null."""
+    checkpoint_root(spark)
     data = (v.select("vec_id", "model", "category", array_to_vector("u").alias("features"),
                      heldout_flag("vec_id").alias("heldout")).checkpoint())
     models = [r["model"] for r in data.select("model").distinct().collect()]

@@ -82,6 +82,28 @@ def test_exact_topk_brute_force(spark, sf001):
         assert exp_ids <= {r.neighbor_id for r in g}
 
 
+def test_approximate_topk_recall_and_copies(spark):
+    """Ten made-up clusters, and one vector with 500 copies."""
+    rng = np.random.default_rng(5)
+    u = np.repeat(rng.normal(size=(10, 16)), 300, axis=0) + 0.3 * rng.normal(size=(3000, 16))
+    u[1000:1500] = u[1000]
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    v = spark.createDataFrame([(i, "m", x.tolist()) for i, x in enumerate(u)], "vec_id long, model string, u array<double>")
+    got = {}
+    for r in vectors.approximate_topk(v).collect():
+        got.setdefault(r.vec_id, []).append(r)
+    cosine = u @ u.T
+    np.fill_diagonal(cosine, -1)
+    tenth = np.sort(cosine, axis=1)[:, -10]
+    hits = 0
+    for i in range(len(u)):
+        near = sorted(got[i], key=lambda r: r.rank)
+        assert [r.rank for r in near] == list(range(1, 11)) and len({r.neighbor_id for r in near} - {i}) == 10
+        assert all(abs(r.cosine - cosine[i, r.neighbor_id]) < 1e-9 for r in near)
+        hits += sum(r.cosine >= tenth[i] - 1e-6 for r in near)
+    assert hits >= 0.9 * 10 * len(u)
+
+
 def adjusted_rand(a, b):
     def comb2(n):
         return n * (n - 1) / 2
