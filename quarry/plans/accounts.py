@@ -4,7 +4,7 @@ the account version in force at each event.
 The feed is applied as a merge: every run anti-joins the incoming changes
 against the log of changes already applied (so a redelivered change is a
 no-op), keeps tombstones for deleted accounts (so an older change can never
-resurrect or overwrite a newer one), and rewrites only the users it touches.
+resurrect or overwrite a newer one), and writes a new version of the table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import nfc
 from quarry.operators.components import connected_components
 from quarry.operators.scan import running_scan
-from quarry.plans.events import _user_events
+from quarry.plans.events import CLEAN_COLUMNS, _user_events, read_event_table, run_event_ingest, write_event_table
 from quarry.plans.events import _with_clean as _wc
 from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
@@ -98,7 +98,7 @@ def apply_feed(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> t
 
 def account_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = Tables(spark, base_dir).account_changes
-    state_path, _ = apply_feed(spark, [changes], scratch_path(spark, "account_state"))
+    state_path, _ = apply_feed(spark, in_two_batches(changes), scratch_path(spark, "account_state"))
     return current_accounts(spark.read.schema(STATE_SCHEMA).parquet(state_path))
 
 
@@ -127,9 +127,63 @@ def merge_history(history: DataFrame, log: DataFrame, touched_users: DataFrame)
     return kept.unionByName(rebuilt)
 
 
+def store_history(spark: SparkSession, batches: list[DataFrame], out_dir: str) -> DataFrame:
+    """The version history after merging ``batches`` into it one by one, as stored under ``out_dir``.
+
+    The log of applied changes is stored beside it, since a late change can fall between two known ones.
+    """
+    log, history = empty_log(spark), version_history(empty_log(spark))
+    for i, batch in enumerate(batches):
+        new = distinct_changes(batch).select(*log.columns).join(log.select("change_seq"), "change_seq", "left_anti")
+        log.unionByName(new).write.parquet(f"{out_dir}/log_v{i}")
+        later_log = spark.read.schema(LOG_SCHEMA).parquet(f"{out_dir}/log_v{i}")
+        (merge_history(history, later_log, new.select("user_id").distinct())
+         .write.parquet(f"{out_dir}/history_v{i}"))
+        log, history = later_log, spark.read.schema(history.schema).parquet(f"{out_dir}/history_v{i}")
+    return history
+
+
+def in_two_batches(changes: DataFrame) -> list[DataFrame]:
+    """The feed up to the middle of its time span, and the rest."""
+    t = F.unix_micros("changed_at")
+    span = changes.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
+    middle = ((span["lo"] or 0) + (span["hi"] or 0)) // 2
+    return [changes.where(t <= middle), changes.where(t > middle)]
+
+
 def account_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = Tables(spark, base_dir).account_changes
-    return version_history(distinct_changes(changes))
+    return store_history(spark, in_two_batches(changes), scratch_path(spark, "account_history"))
+
+
+# ---------------------------------------------------------------- erasure
+
+def deleted_accounts(changes: DataFrame) -> DataFrame:
+    """Users whose last change is a delete."""
+    return changes.groupBy("user_id").agg(F.max_by("op", "change_seq").alias("op")).where("op = 'delete'").select("user_id")
+
+
+def erase_users(users: DataFrame, events: DataFrame, quarantine: DataFrame, history: DataFrame, out_dir: str) -> dict[str, str]:
+    """New versions of the three tables without any row of ``users``; rows without a user stay.
+
+    The caller removes the old versions once readers have moved on.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in ("events", "quarantine", "history")}
+    write_event_table(events.join(users, "user_id", "left_anti").select(*events.columns), paths["events"])
+    quarantine.join(users, "user_id", "left_anti").write.parquet(paths["quarantine"])
+    history.join(users, "user_id", "left_anti").write.parquet(paths["history"])
+    return paths
+
+
+def account_data_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean event table after the data of deleted accounts has gone from it, the quarantine and the history."""
+    t, out = Tables(spark, base_dir), scratch_path(spark, "erasure")
+    stored_tables = run_event_ingest(spark, t.event_log, f"{out}/before")
+    history = store_history(spark, [t.account_changes], f"{out}/before_history")
+    users = stored(deleted_accounts(t.account_changes), "deleted_accounts")
+    paths = erase_users(users, read_event_table(spark, stored_tables["events"]),
+                        spark.read.parquet(stored_tables["quarantine"]), history, f"{out}/after")
+    return read_event_table(spark, paths["events"]).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- event enrichment
@@ -203,6 +257,10 @@ SELECT change_seq, user_id, changed_at AS valid_from, valid_to, valid_to IS NULL
        upper(trim(country)) AS country, plan, marketing_opt_in
 FROM nx WHERE op <> 'delete'"""
 
+ACCOUNT_DATA_ERASURE_SQL = _wc(", " + _CH_CTE + """
+SELECT * FROM clean WHERE user_id IS NULL OR user_id NOT IN (
+  SELECT user_id FROM ch GROUP BY user_id HAVING arg_max(op, change_seq) = 'delete')""")
+
 EVENTS_WITH_ACCOUNT_VERSION_SQL = _wc(", " + _CH_CTE + """
 , v AS (SELECT e.event_id, e.user_id, e.event_time, e.event_type, e.event_day,
           (SELECT max(change_seq) FROM ch WHERE ch.user_id = e.user_id AND ch.changed_at <= e.event_time) AS ver

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import accounts, daily
+from quarry.plans import accounts, daily, marketing
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -13,6 +13,8 @@ from tests.oracle import assert_same, duck, rows_of_spark
 CASES = [
     (accounts, "account_state_merge", accounts.ACCOUNT_STATE_MERGE_SQL),
     (accounts, "account_history_versions", accounts.ACCOUNT_HISTORY_VERSIONS_SQL),
+    (accounts, "account_data_erasure", accounts.ACCOUNT_DATA_ERASURE_SQL),
+    (marketing, "channel_revenue_attribution", marketing.CHANNEL_REVENUE_ATTRIBUTION_SQL),
     (accounts, "events_with_account_version", accounts.EVENTS_WITH_ACCOUNT_VERSION_SQL),
     (accounts, "conversion_by_account_plan", accounts.CONVERSION_BY_ACCOUNT_PLAN_SQL),
     (daily, "event_value_fx_asof", daily.EVENT_VALUE_FX_ASOF_SQL),
@@ -56,3 +58,18 @@ def test_late_upsert_in_slices_equals_full(spark, odd):
     fx = read_table(spark, odd, "fx_rates")
     path = daily.late_upsert(spark, raw, fx, scratch_path(spark, "late3"), n_slices=3)
     assert rows_of_spark(daily.read_metrics(spark, path)) == rows_of_spark(daily.user_daily_metrics(spark, odd))
+
+
+def test_propensity_ignores_the_judged_week(spark, data_root):
+    events = marketing._user_events(spark, f"{data_root}/sf0.1")
+    got = marketing.purchase_propensity(events, "2026-03-22", scratch_path(spark, "propensity")).toPandas()
+    assert got["p_buy"].between(0, 1).all() and got["user_id"].is_unique
+    ranks = got["p_buy"].rank()
+    yes = got["bought"].sum()
+    auc = (ranks[got["bought"]].sum() - yes * (yes + 1) / 2) / (yes * (len(got) - yes))
+    assert auc >= 0.6
+    earlier = marketing.purchase_propensity(events.where("event_time < '2026-03-22'"), "2026-03-22",
+                                            scratch_path(spark, "propensity")).toPandas()
+    both = got.merge(earlier, on="user_id", suffixes=("", "_earlier"))
+    assert len(both) == len(got) == len(earlier) and not earlier["bought"].any()
+    assert (both["p_buy"] - both["p_buy_earlier"]).abs().max() < 1e-6

@@ -54,3 +54,11 @@ def test_large_bucket_and_long_chain_share_a_cluster(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
     assert {r.cluster_id for r in near_duplicate_clusters(docs).collect()} == {0}
 
+
+
+def test_html_end_tags_and_implied_body():
+    """Made-up pages with misnested tags."""
+    for html, lines in [("<b><p>one</b>two</p>", ["onetwo"]), ("<h1>T</h2><p>x", ["T", "x"]),
+                        ("<head><title>t</title><style>a</style><p>text", ["text"]),
+                        ("<b><article><p>x</b>y</p></article><p>no", ["xy"])]:
+        assert parse_page(html)[1] == lines
