@@ -38,7 +38,7 @@ NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 # A greedy run is as long as it can be, so asking for the least length here equals dropping short runs later.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Base64 of one line or of lines of one length, as in PEM files; the first character fixes the first byte.
+#: Base64 over one or more lines; the first character fixes the first byte.
 ENCODED = re.compile(r"(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.(eyJ[A-Za-z0-9_-]*)\.[A-Za-z0-9_-]{16,}")
 OPENSSH = b"openssh-key-v1\0"
@@ -99,6 +99,20 @@ def openssh_key(data: bytes) -> bool:
     return 1 <= keys <= 16 and all(block() for _ in range(keys + 1)) and at == len(data)
 
 
+def encodings(text: str) -> list[str]:
+    """What may be one encoding at the start of ``text``, a run of lines that look like base64.
+
+    Encoders write lines of one width and a shorter last one. Other text after that doesn't belong to
+    it, and neither may the shorter line itself, if the encoding filled its lines.
+    """
+    lines = text.splitlines(keepends=True)
+    sizes = [len(line.rstrip("\r\n")) for line in lines]
+    full = next((i for i, size in enumerate(sizes) if size != sizes[0]), len(lines))
+    last = full + (full < len(lines) and sizes[full] < sizes[0])
+    parts = (text, "".join(lines[:last]), "".join(lines[:full]))
+    return list(dict.fromkeys(part.rstrip("\r\n") for part in parts))
+
+
 def decoded(text: str) -> bytes:
     """Base64 without regard to line ends and missing padding; empty if it isn't base64."""
     text = re.sub(r"\s", "", text).rstrip("=")
@@ -126,18 +140,20 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
 
-    def confirm(data: bytes, span: tuple[int, int]) -> None:
-        if private_key(data):
-            found.append((*span, "key"))
-        elif openssh_key(data):
-            found.append((*span, "ssh"))
+    def confirm(data: bytes, span: tuple[int, int]) -> bool:
+        kind = "key" if private_key(data) else "ssh" if openssh_key(data) else None
+        if kind:
+            found.append((*span, kind))
+        return kind is not None
 
     for m in HEX.finditer(text):
         found.append((*m.span(), "hex"))
         if m[0].startswith(("30", OPENSSH.hex()[:8])) and len(m[0]) % 2 == 0:
             confirm(bytes.fromhex(m[0]), m.span())
     for m in ENCODED.finditer(text):
-        confirm(decoded(m[0]), m.span())
+        for part in encodings(m[0]):
+            if confirm(decoded(part), (m.start(), m.start() + len(part))):
+                break
     if "eyJ" in text:
         for m in SIGNED.finditer(text):
             header = json_object(m[1])

@@ -132,6 +132,9 @@ def test_secrets(spark, docs, rows, empty):
     pem = "\n".join(b64[i:i + 64] for i in range(0, len(b64), 64))
     kinds = lambda t: [(t[a:b], k) for a, b, k in secrets.secret_spans(t)]
     assert kinds(f"é {pem} end") == [(pem, "key")]
+    for encoded in (pem, b64):
+        for after in ("end", "end\nand more words", "x" * 900):
+            assert kinds(f"{encoded}\n{after}") == [(encoded, "key")]
     assert kinds(f"x {key.hex()} y") == [(key.hex(), "hex"), (key.hex(), "key")]
     assert kinds(broken) == [] and kinds(f"{token} and {token[3:]}") == [(token, "token")]
     assert kinds("PassWord = 'abcdefgh' token:short ſecret=abcdefghijk") == [("PassWord = 'abcdefgh", "assign")]
