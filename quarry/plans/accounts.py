@@ -192,22 +192,20 @@ def with_account_version(user_events: DataFrame, changes: DataFrame) -> DataFram
     """Each event with the greatest change_seq among the user's changes at or before it.
 
     Events and changes are scanned together in time order (changes first at
-    equal instants); a running max of change_seq gives each event its version.
+    equal instants); a running max, led by change_seq, gives each event its version.
     The hot bot account is split into (user, hour) pieces by the scan.
     """
     ch = distinct_changes(changes)
     ev = user_events.select("event_id", "user_id", "event_time", "event_type", "event_day")
     probes = ev.select("user_id", "event_id", "event_time", "event_type", "event_day",
                        F.col("event_time").alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(None).cast("bigint").alias("_seq"))
+                       F.lit(None).cast("struct<change_seq:bigint,op:string,plan:string,country:string>").alias("_version"))
     cands = ch.select("user_id", F.col("changed_at").alias("_t"), F.lit(0).alias("_kind"),
-                      F.col("change_seq").alias("_seq"))
+                      F.struct("change_seq", "op", "plan", "country").alias("_version"))
     u = probes.unionByName(cands, allowMissingColumns=True)
     t = F.unix_micros("_t")
-    scanned = running_scan(u, ["user_id"], t, [t, F.col("_kind")], {"ver": (F.col("_seq"), "max")})
-    matched = scanned.where(F.col("_kind") == 1).drop("_t", "_kind", "_seq")
-    versions = ch.select(F.col("change_seq").alias("ver"), "op", "plan", "country")
-    j = matched.join(versions, "ver", "left")
+    scanned = running_scan(u, ["user_id"], t, [t, F.col("_kind")], {"ver": (F.col("_version"), "max")})
+    j = scanned.where(F.col("_kind") == 1).select("event_id", "user_id", "event_time", "event_type", "event_day", "ver.*")
     status = (F.when(F.col("op").isin("insert", "update"), "active")
               .when(F.col("op") == "delete", "deleted").otherwise("unknown"))
     active = status == "active"

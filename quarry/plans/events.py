@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from quarry.functions.urls import normalize_url
 from quarry.operators.asof import asof_lookup
 from quarry.operators.scan import running_scan
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
 
 # The six event types of the bus, as stored after trimming and lower-casing.
@@ -159,15 +159,38 @@ def event_props_typed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- aggregates
 
+def exact_percentiles(df: DataFrame, by: str, value: str, shares: dict[str, float]) -> DataFrame:
+    """Percentiles of ``value`` per ``by``, linear between ranks, one column per entry of ``shares``.
+
+    Equal values are counted first, and a running count finds the two ranks around each
+    percentile, so a group of any size is spread over many tasks.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(by, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_scan(counts, [by], F.floor("v").cast("long"), [F.col("v")], {"upto": (F.col("n"), "sum")}, bucket_us=1)
+    totals = counts.groupBy(F.col(by).alias("_by")).agg(F.sum("n").alias("total"))
+    rows = ranked.join(totals, F.col(by) == F.col("_by"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")), F.col("v")))
+
+    found = {}
+    for name, share in shares.items():
+        place = (F.col("total") - 1) * F.lit(share)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        found[name] = (low + (high - low) * F.max(place - F.floor(place))).alias(name)
+    return rows.groupBy(by).agg(*found.values())
+
+
 def value_stats_by_type(clean: DataFrame) -> DataFrame:
     """Counts, distinct users and exact value statistics per event type."""
     v = F.col("value")
-    return clean.groupBy("event_type").agg(
+    events = stored(clean.select("event_type", "user_id", "value"), "event_values")
+    totals = events.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("user_id").alias("n_users"),
         F.count(v).alias("n_valued"),
-        F.sum(v).alias("sum_value"), F.avg(v).alias("mean_value"),
-        F.percentile(v, 0.5).alias("p50"), F.percentile(v, 0.9).alias("p90"))
+        F.sum(v).alias("sum_value"), F.avg(v).alias("mean_value"))
+    return totals.join(exact_percentiles(events, "event_type", "value", {"p50": 0.5, "p90": 0.9}), "event_type", "left")
 
 
 def event_value_stats_by_type(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,13 +54,12 @@ def revenue_by_region(lineitem: DataFrame, orders: DataFrame, customer: DataFram
                       start: str = "1996-01-01", end: str = "1997-01-01") -> DataFrame:
     """Revenue and line count per region for orders placed in [start, end)."""
     o = orders.where(_date_range("o_orderdate", start, end)).select("o_orderkey", "o_custkey")
-    per_order = _lines_per_order(lineitem.select("l_orderkey", "l_extendedprice", "l_discount"))
     geo = _order_geo(o, customer.select("c_custkey", "c_nationkey"),
                      nation.select("n_nationkey", "n_regionkey"), region.select("r_regionkey", "r_name"))
-    return (per_order.join(geo, F.col("l_orderkey") == F.col("o_orderkey"))
+    lines = lineitem.select("l_orderkey", _revenue_expr().alias("revenue"))
+    return (lines.join(geo, F.col("l_orderkey") == F.col("o_orderkey"))
             .groupBy("r_name")
-            .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
-                 F.sum("revenue").cast("double").alias("revenue")))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").cast("double").alias("revenue")))
 
 
 def region_revenue_report(spark: SparkSession, base_dir: str) -> DataFrame:
