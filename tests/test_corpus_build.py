@@ -17,8 +17,8 @@ def test_corpus_build_invariants(spark, sf001):
     counts = {r.stage: (r.rows_in, r.rows_out) for r in spark.read.parquet(paths["stage_counts"]).collect()}
     latest = {r.fetch_id: r.url_norm for r in crawl.crawl_latest_fetch(spark, sf001).collect()}
     assert corpus and set(corpus) | set(dropped) == set(latest) and not set(corpus) & set(dropped)
-    assert counts["latest_pages"][1] == len(latest) and counts["redact"][1] == len(corpus)
-    order = ["latest_pages", "quality", "decontaminate", "exact_dedup", "near_dedup", "redact"]
+    assert counts["latest_pages"] == (t.web_fetches.count(), len(latest)) and counts["redact"][1] == len(corpus)
+    order = ["latest_pages", "extract_text", "quality", "decontaminate", "exact_dedup", "near_dedup", "redact"]
     for a, b in zip(order, order[1:]):
         assert counts[b][0] == counts[a][1]
         n_dropped = sum(1 for s in dropped.values() if s == b)
