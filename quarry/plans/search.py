@@ -10,6 +10,7 @@ from quarry.session import stored
 from quarry.sources.tables import Tables
 
 K1, B = 1.2, 0.75
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -17,7 +18,8 @@ def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Words of documents that no query asks for are dropped where they are read. The rest is shuffled once,
     by document; scores are summed and the best documents picked within those partitions before the
-    last shuffle, so few rows per query and partition leave them.
+    last shuffle, so few rows per query and partition leave them. Beyond BROADCAST_MAX_ROWS words in all
+    queries together, scores take a shuffle of their own.
     """
     asked = stored(queries.select("item_id", F.explode(F.array_distinct(letter_digit_tokens(F.col("text")))).alias("token")),
                    "query_tokens")
@@ -30,7 +32,10 @@ def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     df = F.count(F.lit(1))
     weights = stored(found.groupBy("token").agg(F.log(1 + (F.lit(corpus["size"]) - df + 0.5) / (df + 0.5)).alias("idf")), "idf")
     saturation = F.col("f") + K1 * (1 - B + B * F.col("n") / F.lit(corpus["length"]))
-    scores = (found.join(asked.join(weights, "token"), "token").groupBy("item_id", "doc_id")
+    wanted = stored(asked.join(weights, "token"), "query_weights")
+    if wanted.count() <= BROADCAST_MAX_ROWS:
+        wanted = F.broadcast(wanted)
+    scores = (found.join(wanted, "token").groupBy("item_id", "doc_id")
               .agg(F.round(F.sum(F.col("idf") * (K1 + 1) * F.col("f") / saturation), 6).alias("score")))
     order = Window.partitionBy("item_id").orderBy(F.col("score").desc(), "doc_id")
     return (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
