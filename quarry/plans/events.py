@@ -128,6 +128,17 @@ PROPS_SCHEMA = "product_id bigint, qty int, price string, order_ref string, code
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def props_valid() -> Column:
+    """True where ``props`` parses as a JSON object without anything after it."""
+    kind = F.schema_of_variant(F.try_parse_json("props"))
+    return F.coalesce(kind.startswith("OBJECT") & F.col("props").rlike(r"\}\s*$"), F.lit(False))
+
+
+def product_id() -> Column:
+    """The integer product_id of valid ``props``, else null."""
+    return F.when(props_valid(), F.from_json("props", "product_id bigint")["product_id"])
+
+
 def typed_props(raw: DataFrame) -> DataFrame:
     """Typed fields from each distinct message's JSON props; broken props give nulls.
 
@@ -135,14 +146,12 @@ def typed_props(raw: DataFrame) -> DataFrame:
     (an integer for product_id, qty and code), leaving the other fields intact.
     """
     msgs = raw.dropDuplicates(["source_partition", "source_offset"])
-    whole = F.schema_of_variant(F.try_parse_json("props"))
-    valid = F.coalesce(whole.startswith("OBJECT") & F.col("props").rlike(r"\}\s*$"), F.lit(False))
     j = F.from_json(F.col("props"), PROPS_SCHEMA)
 
     def keep(c: Column) -> Column:
         return F.when(F.col("props_valid"), c)
 
-    return (msgs.select("event_id", "source_partition", "source_offset", "props", valid.alias("props_valid"))
+    return (msgs.select("event_id", "source_partition", "source_offset", "props", props_valid().alias("props_valid"))
             .withColumn("j", j)
             .select("event_id", "source_partition", "source_offset",
                     keep(F.col("j.product_id")).alias("product_id"),
