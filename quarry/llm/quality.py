@@ -2,10 +2,13 @@
 
 What is an odd share of symbols or of repeated lines depends on the language
 and on where a text comes from. Each signal's distribution is therefore
-summarised per language and source in a quantile sketch. Sketches merge, so any
-number of tasks can build them, and a language's sketch is the merger of those of
-its sources. The upper fence of a signal is its third quartile plus a multiple of the
-distance between the quartiles; documents far beyond a fence are dropped.
+summarised per language and source in a quantile sketch and in sums. Both merge, so
+any number of tasks can build them, and a language's are the merger of those of
+its sources. The upper fence of a signal is its third quartile plus a multiple of its
+standard deviation; documents beyond a fence are dropped. Most documents have no
+symbols and no repeated lines, so the quartiles of these signals are often 0, but
+their deviation tells how usual such documents are in a group. A source is judged as if
+some documents of its language were added to it, and a language as if some of the corpus were.
 Two fixed rules, for very short and for mostly repeated texts, always hold.
 """
 
@@ -27,10 +30,11 @@ CONTINUED = bytes(range(0x80, 0xC0))
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Quartile distances beyond the third quartile, and the least fence of each signal, a share that is never odd.
-FENCE = 6.0
-LEAST_FENCE = {"symbol_share": 0.1, "dup_line_share": 0.05, "word_length": 12.0}
-#: Groups with fewer documents take the fences of their language, and those of small languages the corpus's.
+#: Standard deviations from the third quartile to the fence.
+FENCE = 3.0
+#: So many documents of its language count with those of a source, and so many of the corpus with those of a language.
+ADDED = 50
+#: Groups with fewer documents take the fences of their language.
 MIN_GROUP = 200
 SKETCH_SIZE = 400
 
@@ -71,41 +75,63 @@ def quality_signals(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def shares() -> dict[str, Column]:
-    """The signals that are compared with fences, from the counts."""
+    """The signals that are compared with fences, from the counts.
+
+    All lie between 0 and 1, so that one extreme text can't widen a fence much. Word length is
+    therefore the share of word characters when each word counts as one more.
+    """
     words = F.greatest("n_words", F.lit(1))
     return {
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "dup_line_share": F.col("n_dup_lines") / words,
-        "word_length": F.col("word_chars") / words,
+        "word_length": F.col("word_chars") / (F.col("word_chars") + words),
     }
 
 
 def fences(signals: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
-    """``(group, fences)`` for each language and source, from merged quantile sketches."""
-    names = list(LEAST_FENCE)
+    """``(group, fences)`` for each language and source, from merged sketches and sums."""
+    names = list(shares())
     rows = signals.select("lang", "source", *[v.alias(k) for k, v in shares().items()])
     by_source = stored(rows.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, SKETCH_SIZE).alias(k) for k in names]), "sketches")
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, SKETCH_SIZE).alias(k) for k in names],
+        *[F.sum(k).alias(f"{k}_sum") for k in names],
+        *[F.sum(F.col(k) * F.col(k)).alias(f"{k}_squares") for k in names]), "sketches")
 
     def merged(*by: str) -> DataFrame:
-        return by_source.groupBy(*by).agg(F.sum("n").alias("n"),
-                                          *[F.kll_merge_agg_double(k, SKETCH_SIZE).alias(k) for k in names])
+        return by_source.groupBy(*by).agg(
+            F.sum("n").alias("n"), *[F.kll_merge_agg_double(k, SKETCH_SIZE).alias(k) for k in names],
+            *[F.sum(f"{k}_{part}").alias(f"{k}_{part}") for k in names for part in ("sum", "squares")])
+
+    def levels(of: DataFrame) -> Column:
+        def level(k: str) -> Column:
+            mean = of[f"{k}_sum"] / of["n"]
+            return F.struct(F.kll_sketch_get_quantile_double(of[k], F.lit(0.75)).alias("third"), mean.alias("mean"),
+                            F.greatest(F.lit(0.0), of[f"{k}_squares"] / of["n"] - mean * mean).alias("variance")).alias(k)
+        return F.struct(*[level(k) for k in names])
+
+    def mixed(group: str, n: str, rest: str) -> Column:
+        """Levels of a group of ``n`` documents and ADDED ones of ``rest``; its variance includes the distance of the two."""
+        share = F.col(n) / (F.col(n) + ADDED)
 
-    def levels(of: DataFrame, prefix: str) -> Column:
         def level(k: str) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(of[k], F.lit(q)) for q in (0.25, 0.75))
-            return F.greatest(F.lit(LEAST_FENCE[k]), high + fence * (high - low)).alias(k)
-        return F.struct(*[level(k) for k in names]).alias(prefix)
+            a, b = F.col(group)[k], F.col(rest)[k]
+            apart = a["mean"] - b["mean"]
+            both = {x: share * a[x] + (1 - share) * b[x] for x in ("third", "mean", "variance")}
+            both["variance"] += share * (1 - share) * apart * apart
+            return F.struct(*[v.alias(x) for x, v in both.items()]).alias(k)
+        return F.struct(*[level(k) for k in names])
 
     own = by_source.select(F.struct("lang", "source").alias("group"), F.struct("lang").alias("language"),
-                           F.col("n").alias("n_own"), levels(by_source, "own"))
-    lang = merged("lang")
-    lang = lang.select(F.struct("lang").alias("of"), F.col("n").alias("n_lang"), levels(lang, "of_lang"))
-    whole = merged()
-    whole = whole.select(levels(whole, "of_all")).scalar()
-    return (own.join(lang, own["language"].eqNullSafe(lang["of"]))
-            .select("group", F.when(F.col("n_own") >= min_group, F.col("own"))
-                    .when(F.col("n_lang") >= min_group, F.col("of_lang")).otherwise(whole).alias("fences")))
+                           F.col("n").alias("n_own"), levels(by_source).alias("own"))
+    lang, whole = merged("lang"), merged()
+    lang = (lang.select(F.struct("lang").alias("of"), F.col("n").alias("n_lang"), levels(lang).alias("alone"))
+            .crossJoin(F.broadcast(whole.select(levels(whole).alias("of_all"))))
+            .select("of", "n_lang", mixed("alone", "n_lang", "of_all").alias("of_lang")))
+    found = (own.join(lang, own["language"].eqNullSafe(lang["of"]))
+             .select("group", F.when(F.col("n_own") >= min_group, mixed("own", "n_own", "of_lang"))
+                     .otherwise(F.col("of_lang")).alias("levels")))
+    return found.select("group", F.struct(*[
+        (F.col("levels")[k]["third"] + fence * F.sqrt(F.col("levels")[k]["variance"])).alias(k) for k in names]).alias("fences"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", fence: float = FENCE,

@@ -177,6 +177,21 @@ def test_quality_fences_adapt(spark):
     assert all(got[i] for i in range(300)) and not any(got[1000 + i] for i in range(5)) and all(got[1005 + i] for i in range(295))
 
 
+def test_quality_fences_of_mostly_zero_signals(spark):
+    # Made-up texts: a few symbols are usual in a fifth of source "shop" and in hardly any text of source "novel".
+    rng = random.Random(6)
+
+    def text(symbols: int) -> str:
+        words = prose(rng, 100).split()
+        return " ".join(w + "$" * (i < symbols) for i, w in enumerate(words))
+
+    data = [(i, text(40 * (i < 60)), "en", "shop") for i in range(300)]
+    data += [(1000 + i, text(40 * (i < 3)), "en", "novel") for i in range(300)]
+    got = {r.doc_id: r.beyond for r in quality.judge_quality(
+        spark.createDataFrame(data, "doc_id long, text string, lang string, source string")).collect()}
+    assert {i for i, beyond in got.items() if "symbol_share" in beyond} == {1000, 1001, 1002}
+
+
 def test_mixing_targets(docs, rows, empty):
     plan = mixing.with_copies(sized := mixing.sizes(docs), mixing.source_plan(sized)).collect()
     assert len(plan) == len(rows)
