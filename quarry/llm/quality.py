@@ -34,8 +34,6 @@ MAX_REPEATED_PERCENT = 30
 FENCE = 3.0
 #: So many documents of its language count with those of a source, and so many of the corpus with those of a language.
 ADDED = 50
-#: Groups with fewer documents take the fences of their language.
-MIN_GROUP = 200
 SKETCH_SIZE = 400
 
 
@@ -88,7 +86,7 @@ def shares() -> dict[str, Column]:
     }
 
 
-def fences(signals: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
+def fences(signals: DataFrame, fence: float = FENCE) -> DataFrame:
     """``(group, fences)`` for each language and source, from merged sketches and sums."""
     names = list(shares())
     rows = signals.select("lang", "source", *[v.alias(k) for k, v in shares().items()])
@@ -128,21 +126,19 @@ def fences(signals: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP)
             .crossJoin(F.broadcast(whole.select(levels(whole).alias("of_all"))))
             .select("of", "n_lang", mixed("alone", "n_lang", "of_all").alias("of_lang")))
     found = (own.join(lang, own["language"].eqNullSafe(lang["of"]))
-             .select("group", F.when(F.col("n_own") >= min_group, mixed("own", "n_own", "of_lang"))
-                     .otherwise(F.col("of_lang")).alias("levels")))
+             .select("group", mixed("own", "n_own", "of_lang").alias("levels")))
     return found.select("group", F.struct(*[
         (F.col("levels")[k]["third"] + fence * F.sqrt(F.col("levels")[k]["variance"])).alias(k) for k in names]).alias("fences"))
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", fence: float = FENCE,
-                  min_group: int = MIN_GROUP) -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", fence: float = FENCE) -> DataFrame:
     """Per row of ``docs`` its id, counts, ``base_failed``, the signals ``beyond`` their fence, and ``kept``.
 
     Null and empty texts have no words and fail the fixed rule. Null languages and
     sources are groups of their own.
     """
     signals = stored(quality_signals(docs, id_col), "signals")
-    limits = fences(signals, fence, min_group)
+    limits = fences(signals, fence)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     beyond = F.filter(F.array(*[F.when(v > F.col("fences")[k], F.lit(k)) for k, v in shares().items()]),
                       lambda k: k.isNotNull())

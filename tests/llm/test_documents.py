@@ -192,6 +192,16 @@ def test_quality_fences_of_mostly_zero_signals(spark):
     assert {i for i, beyond in got.items() if "symbol_share" in beyond} == {1000, 1001, 1002}
 
 
+@pytest.mark.parametrize("size", [40, 199, 200])
+def test_quality_of_small_sources(spark, size):
+    # Made-up texts: a source of clean documents full of symbols, in a language that is mostly prose.
+    rng = random.Random(7)
+    code = [(i, " ".join(w + "##" for w in prose(rng, 60).split()), "en", "code") for i in range(size)]
+    news = [(1000 + i, prose(rng, 60), "en", f"news{i % 3}") for i in range(2000)]
+    got = quality.judge_quality(spark.createDataFrame(code + news, "doc_id long, text string, lang string, source string"))
+    assert got.where("array_contains(beyond, 'symbol_share')").count() == 0
+
+
 def test_mixing_targets(docs, rows, empty):
     plan = mixing.with_copies(sized := mixing.sizes(docs), mixing.source_plan(sized)).collect()
     assert len(plan) == len(rows)
