@@ -38,8 +38,14 @@ NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 # A greedy run is as long as it can be, so asking for the least length here equals dropping short runs later.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Base64 over one or more lines; the first character fixes the first byte.
-ENCODED = re.compile(r"(?:M[A-P]|b3Bl)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Where an encoded key may start: the first characters fix the first byte of a DER key, or the magic of OpenSSH.
+BASE64_START = re.compile(r"(?:M[A-P]|b3Bl)(?=[A-Za-z0-9+/]{30})")
+HEX_START = re.compile(r"(?:30|6[Ff]70656[Ee])(?=[0-9A-Fa-f]{30})")
+#: Between two lines of an encoding: a line end, which JSON writes as a backslash and a letter, and indentation.
+LINE_END = r"(?:[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*)?"
+BASE64_LINE = re.compile(LINE_END + r"([A-Za-z0-9+/]+)")
+HEX_LINE = re.compile(LINE_END + r"([0-9A-Fa-f]+)")
+PADDING = re.compile(r"={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.(eyJ[A-Za-z0-9_-]*)\.[A-Za-z0-9_-]{16,}")
 OPENSSH = b"openssh-key-v1\0"
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
@@ -80,10 +86,21 @@ def private_key(data: bytes) -> bool:
     return inner[0][1] == b"\1" and tags[1] == OCTETS and len(inner[1][1]) >= 16
 
 
-def openssh_key(data: bytes) -> bool:
-    """True for an OpenSSH container: its magic, then names, keys and the private block with fitting lengths."""
+def der_size(data: bytes) -> int:
+    """Bytes of the DER private key that starts ``data``, by its header; 0 if no version number follows that."""
+    width = data[1] & 0x7F if data[1] >= 0x80 else 0
+    if data[0] != SEQUENCE or width > 4 or data[2 + width:4 + width] != b"\2\1":
+        return 0
+    return 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+
+
+def openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH container that starts ``data``, 0 if there is no whole one.
+
+    It has a magic, then names, keys and the private block with their lengths.
+    """
     if not data.startswith(OPENSSH):
-        return False
+        return 0
     at = len(OPENSSH)
 
     def block() -> int | None:
@@ -93,24 +110,45 @@ def openssh_key(data: bytes) -> bool:
         return size if at <= len(data) else None
 
     if any(block() is None for _ in range(3)):
-        return False
+        return 0
     keys = int.from_bytes(data[at:at + 4], "big")
     at += 4
-    return 1 <= keys <= 16 and all(block() for _ in range(keys + 1)) and at == len(data)
+    return at if 1 <= keys <= 16 and all(block() for _ in range(keys + 1)) else 0
 
 
-def encodings(text: str) -> list[str]:
-    """What may be one encoding at the start of ``text``, a run of lines that look like base64.
+def encoded_keys(text: str, start: re.Pattern, line: re.Pattern, bits: int) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, kind)`` of private keys in base64 (6 ``bits`` a character) or hex (4).
 
-    Encoders write lines of one width and a shorter last one. Other text after that doesn't belong to
-    it, and neither may the shorter line itself, if the encoding filled its lines.
+    A key says how long it is, so exactly its characters are read, over as many lines as they take,
+    and whatever follows, such as another key, is searched in turn.
     """
-    lines = text.splitlines(keepends=True)
-    sizes = [len(line.rstrip("\r\n")) for line in lines]
-    full = next((i for i, size in enumerate(sizes) if size != sizes[0]), len(lines))
-    last = full + (full < len(lines) and sizes[full] < sizes[0])
-    parts = (text, "".join(lines[:last]), "".join(lines[:full]))
-    return list(dict.fromkeys(part.rstrip("\r\n") for part in parts))
+    def read(at: int, size: int) -> tuple[bytes, int]:
+        """The next ``size`` bytes, or fewer if the encoding stops before, and where they end."""
+        left, parts = -(-8 * size // bits), []
+        while left and (m := line.match(text, at, at + left + 1000)):
+            parts.append(m[1][:left])
+            left, at = left - len(parts[-1]), m.start(1) + len(parts[-1])
+        chars = "".join(parts)
+        if bits == 4:
+            return bytes.fromhex(chars[:len(chars) // 2 * 2]), at
+        return decoded(chars[:-1] if len(chars) % 4 == 1 else chars), at
+
+    at = 0
+    while m := start.search(text, at):
+        at, kind = m.start() + 1, None
+        head, _ = read(m.start(), 15)
+        if size := der_size(head):
+            data, end = read(m.start(), size)
+            kind = "key" if private_key(data) else None
+        elif head == OPENSSH:
+            most = 4096
+            while not (size := openssh_size(data := read(m.start(), most)[0])) and len(data) == most:
+                most *= 2
+            end = read(m.start(), size)[1]
+            kind = "ssh" if size else None
+        if kind:
+            at = PADDING.match(text, end).end() if bits == 6 else end
+            yield m.start(), at, kind
 
 
 def decoded(text: str) -> bytes:
@@ -139,21 +177,9 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
-
-    def confirm(data: bytes, span: tuple[int, int]) -> bool:
-        kind = "key" if private_key(data) else "ssh" if openssh_key(data) else None
-        if kind:
-            found.append((*span, kind))
-        return kind is not None
-
-    for m in HEX.finditer(text):
-        found.append((*m.span(), "hex"))
-        if m[0].startswith(("30", OPENSSH.hex()[:8])) and len(m[0]) % 2 == 0:
-            confirm(bytes.fromhex(m[0]), m.span())
-    for m in ENCODED.finditer(text):
-        for part in encodings(m[0]):
-            if confirm(decoded(part), (m.start(), m.start() + len(part))):
-                break
+    found += [(*m.span(), "hex") for m in HEX.finditer(text)]
+    found += encoded_keys(text, HEX_START, HEX_LINE, 4)
+    found += encoded_keys(text, BASE64_START, BASE64_LINE, 6)
     if "eyJ" in text:
         for m in SIGNED.finditer(text):
             header = json_object(m[1])

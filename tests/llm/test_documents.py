@@ -148,6 +148,21 @@ def test_secrets(spark, docs, rows, empty):
     assert secrets.find_secrets(empty).count() == 0 and secrets.mask_secrets(empty).count() == 0
 
 
+def test_secrets_in_other_forms():
+    # All keys here are made up for the test.
+    keys = [der(0x30, der(2, b"\0"), *[der(2, bytes([i]) * size)] * 8) for i, size in ((1, 64), (2, 64), (3, 61))]
+    one, two, three = (base64.b64encode(k).decode().rstrip("=") for k in keys)
+    lines = [one[i:i + 64] for i in range(0, len(one), 64)]
+    found = lambda t: [(t[a:b], k) for a, b, k in secrets.secret_spans(t) if k != "hex"]
+    for end in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"):
+        for after in ("", f"{end}-----END PRIVATE KEY-----", f"{end}more"):
+            assert found(f"-----BEGIN PRIVATE KEY-----{end}{end.join(lines)}{after}") == [(end.join(lines), "key")]
+    assert found("\n".join([one, two, three, one])) == [(k, "key") for k in (one, two, three, one)]
+    assert found(f"{'MA' * 40}\n{one}") == [(one, "key")]
+    upper = keys[0].hex().upper()
+    assert found(f"x {upper} y") == [(upper, "key")] and secrets.secret_spans("AB12" * 20) == []
+
+
 def test_quality_counts(docs, rows, empty):
     def counts(text: str | None) -> tuple:
         text = text or ""
