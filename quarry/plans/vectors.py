@@ -143,6 +143,7 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
     A model's n vectors are stored in about sqrt(n) cells, each around a sampled vector, and every vector looks
     for neighbours in the cells nearest to it. How many cells that takes depends on the data, so the exact
     neighbours of ``tuning`` vectors per model decide it: as many as hold the share ``recall`` of them.
+    A vector whose cells hold fewer than k others looks into further ones, the nearest first, until they do.
     Equal vectors are searched for once: each distinct one keeps its k + 1 smallest ids,
     which is all that any answer can need, so a large group of copies doesn't fill a cell.
     """
@@ -158,14 +159,20 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
     sizes = {r["model"]: r["count"] for r in distinct.groupBy("model").count().collect()}
     centres = {m: np.array([r["u"] for r in sample(m, math.isqrt(n - 1) + 1, 0).collect()]) for m, n in sizes.items()}
 
-    def in_cells(probes: dict[str, int]) -> DataFrame:
-        """``distinct`` with the ``cells`` nearest to each vector, the nearest first."""
+    def in_cells(probes: dict[str, int], held: dict[str, np.ndarray] | None = None) -> DataFrame:
+        """``distinct`` with the ``cells`` nearest to each vector, the nearest first.
+
+        Given how many vectors each cell has ``held``, they are as many as it takes to meet k others.
+        """
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
                 for model, rows in pdf.groupby("model"):
                     for part in (rows.iloc[i:i + 1024] for i in range(0, len(rows), 1024)):
-                        near = np.argsort(-(np.stack(part["u"]) @ centres[model].T), axis=1)[:, :probes[model]]
-                        yield part.assign(cells=[[f"{model}/{c}" for c in row] for row in near])
+                        near = np.argsort(-(np.stack(part["u"]) @ centres[model].T), axis=1)
+                        n = np.full(len(part), probes[model])
+                        if held:
+                            n = np.maximum(n, 1 + (np.cumsum(held[model][near], axis=1) <= k).sum(axis=1))
+                        yield part.assign(cells=[[f"{model}/{c}" for c in row[:m]] for row, m in zip(near, n)])
 
         return distinct.mapInPandas(run, "vec_id long, model string, u array<double>, cells array<string>")
 
@@ -181,10 +188,14 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
             places.append(1 + (near > near[int(r["cell"].rpartition("/")[2])]).sum())
         probes[model] = int(np.quantile(places, recall, method="higher")) if places else 1
 
+    held = {m: np.zeros(len(c), np.int64) for m, c in centres.items()}
+    for r in home.groupBy("model", "cell").count().collect():
+        held[r["model"]][int(r["cell"].rpartition("/")[2])] = r["count"]
+
     def blocks(rows: DataFrame) -> DataFrame:
         return packed(rows.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell"))
 
-    near = best_of_blocks(blocks(in_cells(probes).withColumn("cell", F.explode("cells"))), blocks(home), k)
+    near = best_of_blocks(blocks(in_cells(probes, held).withColumn("cell", F.explode("cells"))), blocks(home), k)
     # Back from distinct vectors to all: every copy has the others of its group and the copies of near vectors.
     own = distinct.select(F.col("vec_id").alias("query_id"), F.col("vec_id").alias("group"), F.lit(1.0).alias("cosine"))
     groups = near.select("query_id", F.col("neighbor_id").alias("group"), "cosine").union(own)

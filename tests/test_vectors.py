@@ -104,6 +104,23 @@ def test_approximate_topk_recall_and_copies(spark):
     assert hits >= 0.9 * 10 * len(u)
 
 
+def test_approximate_topk_of_small_groups(spark):
+    """Made-up groups of 20 near copies, and 25 groups of 9 far from all others.
+
+    Half of the neighbours is little enough to ask for one cell, and every vector still gets ten.
+    """
+    rng = np.random.default_rng(3)
+    middles = np.zeros((125, 37))
+    middles[:100, :12] = rng.normal(size=(100, 12))
+    middles[100:, 12:] = np.eye(25)
+    u = np.repeat(middles, [20] * 100 + [9] * 25, axis=0)
+    u += 0.001 * rng.normal(size=u.shape)
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    v = spark.createDataFrame([(i, "m", x.tolist()) for i, x in enumerate(u)], "vec_id long, model string, u array<double>")
+    found = {r.vec_id: r["count"] for r in vectors.approximate_topk(v, recall=0.5).groupBy("vec_id").count().collect()}
+    assert found == dict.fromkeys(range(len(u)), 10)
+
+
 def adjusted_rand(a, b):
     def comb2(n):
         return n * (n - 1) / 2
