@@ -41,7 +41,7 @@ SPACE = "▁"
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: How the byte-level tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 #: New words that are encoded as one text.
 JOINED = 1000
 #: Words of a text that enter the merge as one stretch.

@@ -19,7 +19,7 @@ def displaced(parent: np.ndarray, digit: np.ndarray, n_nodes: int) -> tuple[np.n
     once at random places. When that finds little, the table grows. Single children take what is left.
     """
     children = np.bincount(parent, minlength=n_nodes)
-    base, rng = np.zeros(n_nodes, np.int64), np.random.default_rng(0)
+    base, rng = np.zeros(n_nodes, np.int32), np.random.default_rng(0)
     free = np.ones(len(parent) + 2 * DIGITS, bool)
     free[0] = False
     for most in (256, 128, 64, 32, 16, 8, 4, 2):
@@ -32,7 +32,7 @@ def displaced(parent: np.ndarray, digit: np.ndarray, n_nodes: int) -> tuple[np.n
             if rounds % 20 == 19:
                 first = len(free) - DIGITS
                 free = np.append(free, np.ones(2 * len(left) + DIGITS, bool))
-            places = rng.integers(first, len(free) - DIGITS, len(starts))
+            places = rng.integers(first, len(free) - DIGITS, len(starts), np.int32)
             slots = np.repeat(places, counts) + digit[left]
             claimed = np.empty(len(free), np.int32)
             claimed[slots] = np.arange(len(left))
@@ -55,10 +55,10 @@ class PhraseTrie:
         self.vocabulary = np.unique(phrases[phrases != 0])
         if len(self.vocabulary) >= 1 << 24:
             raise ValueError("too many different words for one trie")
-        ids = np.where(phrases != 0, np.searchsorted(self.vocabulary, phrases), -1)
+        ids = np.where(phrases != 0, np.searchsorted(self.vocabulary, phrases), -1).astype(np.int32)
         order = np.lexsort(ids.T[::-1])
         ids = ids[order]
-        node, n_nodes, edges = np.zeros(len(ids), np.int64), 1, []
+        node, n_nodes, edges = np.zeros(len(ids), np.int32), 1, []
         for word in ids.T:
             rows = np.flatnonzero(word >= 0)
             for shift in SHIFTS:
@@ -67,7 +67,7 @@ class PhraseTrie:
                 new[1:] = (np.diff(node[rows]) != 0) | (np.diff(digit) != 0)
                 edges.append((node[rows[new]], digit[new]))
                 node[rows] = n_nodes - 1 + np.cumsum(new)
-                n_nodes += new.sum()
+                n_nodes += int(new.sum())
         parent, digit = (np.concatenate(x) for x in zip(*edges))
         base, size = displaced(parent, digit, n_nodes)
         # Nodes are numbered as their edges are, after the root, so each one's state is the slot of its edge.

@@ -32,12 +32,11 @@ from quarry.session import stored
 
 MIN_COUNT = 10
 TOP = 2000
-MAX_WORDS = 3
 #: A phrase goes if a longer one that holds it occurs at least this often, in percent of it.
 COVERED = 50
 KNOWN_WORDS = 300_000
 #: Phrases in one trie.
-PART = 2_000_000
+PART = 1_000_000
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 #: Ends a piece of text; no text has this byte.
 END = b"\xff"
@@ -46,10 +45,13 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghi
 
 
 class Words:
-    """Numbers the words of one language; number 0 is the end of a piece. Equal words of two languages differ in hash."""
+    """Numbers the words of one language; number 0 is the end of a piece.
+
+    A word's hash is Spark's ``xxhash64(lang, word)``, so equal words of two languages differ.
+    """
 
     def __init__(self, lang: str):
-        self.lang, self.seed = lang, xxhash.xxh64_intdigest(lang.encode())
+        self.lang, self.seed = lang, xxhash.xxh64_intdigest(lang.encode(), 42)
         self.places = Places()
         self.places[END] = 0
         self.hashes = np.zeros(1, np.uint64)
@@ -58,7 +60,7 @@ class Words:
         text = END.join([*texts, b""]).translate(PLAIN).replace(END, b" " + END + b" ")
         numbers = np.array(list(map(self.places.__getitem__, text.split())), np.int32)
         new, self.places.new = self.places.new, []
-        own = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) or 1 for w in new), np.uint64, len(new))
+        own = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in new), np.uint64, len(new))
         self.hashes = np.append(self.hashes, own)
         return numbers
 
@@ -87,8 +89,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             n[0] = 0
             some = np.flatnonzero(n)
             names = pa.array(words.places, pa.binary()).take(pa.array(some)).cast(pa.string())
-            return pa.RecordBatch.from_arrays([pa.array(words.hashes[some].view(np.int64)), pa.repeat(words.lang, len(some)),
-                                               names, pa.array(n[some])], ["key", "lang", "word", "n"])
+            return pa.RecordBatch.from_arrays([pa.repeat(words.lang, len(some)), names, pa.array(n[some])], ["lang", "word", "n"])
 
         for words, numbers in read_words(batches):
             for old in [w for w in counts if w.lang == words.lang and w is not words]:
@@ -99,7 +100,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             counts[words] = n
         yield from map(rows, list(counts))
 
-    return docs.mapInArrow(run, "key long, lang string, word string, n long").groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return counts.select(F.xxhash64("lang", "word").alias("key"), "lang", "word", "n")
 
 
 def bloom_filter(keys: DataFrame) -> Broadcast:
@@ -147,24 +149,34 @@ def sieve(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
 
 
 def candidates(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
-    """``(key, words, head, tail)`` of each phrase that passes its filter: hashes of its words and keys of it without the last or first one."""
+    """``(key, w0, w1, w2, head, tail)`` of each phrase that passes its filter.
+
+    These are its key, the hashes of its words (the third may be 0), and its keys without the last and without the first word.
+    """
+    names = ["w0", "w1", "w2"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [f.value for f in filters]
+        tables, seen = [f.value for f in filters], np.empty(0, np.uint64)
         for words, numbers in read_words(batches):
-            hashes = words.hashes[numbers]
-            shorter = hashes
+            hashes = np.append(words.hashes[numbers], np.uint64(0))
             for k, (at, keys) in enumerate(possible(hashes, tables[:-1]), 1):
                 if k > 1:
-                    at = at[passes(tables[k - 1], keys[at])]
-                    _, first = np.unique(keys[at], return_index=True)
-                    at = at[first]
-                    own = np.stack([hashes[at + i] for i in range(k)], axis=1).view(np.int64).ravel()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[at].view(np.int64)), pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * k), pa.array(own)),
-                         pa.array(shorter[at].view(np.int64)), pa.array(shorter[at + 1].view(np.int64))], ["key", "words", "head", "tail"])
-                shorter = keys
+                    found, first = np.unique(keys[at], return_index=True)
+                    new = passes(tables[k - 1], found) & ~np.isin(found, seen, assume_unique=True)
+                    at, seen = at[first[new]], np.append(seen, found[new])
+                    third = hashes[at + 2] if k == 3 else np.zeros(len(at), np.uint64)
+                    yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)) for h in (hashes[at], hashes[at + 1], third)], names)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, c = (x.to_numpy().view(np.uint64) for x in batch.columns)
+            pair, long = joined(a, b), c != 0
+            keys = [np.where(long, joined(pair, c), pair), np.where(long, pair, a), np.where(long, joined(b, c), b)]
+            key, head, tail = (pa.array(k.view(np.int64)) for k in keys)
+            yield pa.RecordBatch.from_arrays([key, *batch.columns, head, tail], ["key", *names, "head", "tail"])
 
-    return docs.mapInArrow(run, "key long, words array<long>, head long, tail long").dropDuplicates(["key"])
+    return (docs.mapInArrow(run, "w0 long, w1 long, w2 long").distinct()
+            .mapInArrow(keyed, "key long, w0 long, w1 long, w2 long, head long, tail long"))
 
 
 def trie_counts(docs: DataFrame, phrases: DataFrame, most: int = PART) -> DataFrame:
@@ -187,8 +199,7 @@ def trie_counts(docs: DataFrame, phrases: DataFrame, most: int = PART) -> DataFr
 
     counted = []
     for k in range(n_parts):
-        rows = phrases.where(F.pmod("key", F.lit(n_parts)) == k).select(
-            "key", *[F.coalesce(F.get("words", F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(MAX_WORDS)]).toArrow()
+        rows = phrases.where(F.pmod("key", F.lit(n_parts)) == k).select("key", "w0", "w1", "w2").toArrow()
         if rows.num_rows:
             trie = PhraseTrie(np.stack([c.to_numpy() for c in rows.columns[1:]], axis=1).view(np.uint64))
             part = docs.sparkSession.sparkContext.broadcast((trie, rows["key"].to_numpy()))
@@ -210,7 +221,7 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, co
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= min_count)
     filters = [bloom_filter(words)]
-    while len(filters) < MAX_WORDS:
+    while len(filters) < 3:
         level = stored(sieve(docs, filters).where(F.col("n") >= min_count).select("key"), "sieve")
         filters.append(bloom_filter(level))
     found = stored(candidates(docs, filters), "candidates")
@@ -218,19 +229,20 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, co
     phrases = stored(found.join(counted.withColumnRenamed("n", "a"), "key"), "phrases")
 
     parts = words.select("key", "n").union(phrases.select("key", F.col("a").alias("n")))
-    first, last = F.get("words", F.lit(0)), F.element_at("words", -1)
+    long = F.col("w2") != 0
     cuts = phrases.select("key", "a", F.explode(F.array_distinct(F.array(
-        F.struct(F.lit(1).alias("k"), first.alias("left"), F.col("tail").alias("right")),
-        F.struct((F.size("words") - 1).alias("k"), F.col("head").alias("left"), last.alias("right"))))).alias("cut"))
+        F.struct(F.lit(1).alias("k"), F.col("w0").alias("left"), F.col("tail").alias("right")),
+        F.struct(F.when(long, 2).otherwise(1).alias("k"), F.col("head").alias("left"),
+                 F.when(long, F.col("w2")).otherwise(F.col("w1")).alias("right"))))).alias("cut"))
     score = F.expr("(cast(1000000 as decimal(38, 0)) * a * a) div (cast(l as decimal(19, 0)) * r)")
     scored = (cuts.select("key", "a", "cut.*").join(parts.select(F.col("key").alias("left"), F.col("n").alias("l")), "left")
               .join(parts.select(F.col("key").alias("right"), F.col("n").alias("r")), "right")
               .groupBy("key").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")))
-    longer = (phrases.where(F.size("words") > 2).select(F.explode(F.array("head", "tail")).alias("key"), "a")
+    longer = (phrases.where(long).select(F.explode(F.array("head", "tail")).alias("key"), "a")
               .groupBy("key").agg(F.max("a").alias("longest")))
     kept = (phrases.join(longer, "key", "left").where(F.col("longest").isNull() | (100 * F.col("longest") < covered * F.col("a")))
             .join(scored, "key"))
-    named = kept.select("key", "a", "cut.score", "cut.l", "cut.r", F.posexplode("words").alias("place", "word_key")).join(
+    named = kept.select("key", "a", "cut.score", "cut.l", "cut.r", F.posexplode(F.array("w0", "w1", "w2")).alias("place", "word_key")).where("word_key <> 0").join(
         words.select(F.col("key").alias("word_key"), "lang", "word"), "word_key")
     named = named.groupBy("key", "lang", "a", "score", "l", "r").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("phrase"))
