@@ -13,7 +13,6 @@ texts. The model is a table of languages by bins, whatever the size of the corpu
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ BINS = 1 << 16
 ROUNDS = 12
 PENALTY = 2.0
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 KNOWN_WORDS = 200_000
 #: Words times languages that are judged together.
 BATCH = 400_000
@@ -138,27 +136,37 @@ def mixtures(likely: np.ndarray, doc: np.ndarray, n: np.ndarray, penalty: float
 class Identifier:
     """Applies a model to batches of texts and remembers the scores of frequent words."""
 
-    def __init__(self, model: LanguageModel):
-        self.model, self.places, self.likely = model, Places(), np.empty((0, len(model.names)))
+    def __init__(self, model: LanguageModel, only_known: bool = False):
+        self.model, self.only_known = model, only_known
+        self.forget()
+
+    def forget(self) -> None:
+        self.places, self.likely, self.gain = Places(), np.empty((0, len(self.model.names))), np.empty(0)
 
     def word_places(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         if len(self.places) > KNOWN_WORDS:
-            self.places, self.likely = Places(), self.likely[:0]
+            self.forget()
         found = [np.fromiter(map(self.places.__getitem__, t), np.int64, len(t)) for t in texts]
         if self.places.new:
             scores = self.model.word_scores(self.places.new)
+            # How much better the best language explains a word than trigrams drawn evenly from all bins do.
+            sizes = np.fromiter(map(len, self.places.new), np.int64, len(self.places.new))
+            self.gain = np.append(self.gain, scores.max(axis=1) + sizes * np.log(BINS))
             self.places.new = []
             self.likely = np.concatenate([self.likely, np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))])
         return found
 
     def __call__(self, texts: list[str | None]) -> list[list[tuple[str, float]]]:
-        """Languages of each text with their proportions, largest first; none for texts without a letter."""
+        """Languages of each text with their proportions, largest first; none for texts without a letter.
+
+        With ``only_known``, there are none either for a text that is less likely in every language than by chance.
+        """
         found: list[list[tuple[str, float]]] = [[] for _ in texts]
         if not self.model.names:
             return found
         held, size = [], 0
         for i, text in enumerate(texts):
-            if text and LETTER.search(text):
+            if text and any(map(str.isalpha, text)):
                 held.append((i, text.encode().lower().split()))
                 size += len(held[-1][1])
             if held and (size * len(self.model.names) >= BATCH or i == len(texts) - 1):
@@ -174,19 +182,23 @@ class Identifier:
         pairs, n = np.unique(doc * len(self.likely) + np.concatenate(places), return_counts=True)
         doc, word = np.divmod(pairs, len(self.likely))
         share = mixtures(self.likely[word], doc, n.astype(float))
-        for (i, _), row in zip(held, share):
-            found[i] = [(self.model.names[k], float(min(1.0, row[k]))) for k in np.argsort(-row, kind="stable") if row[k] > 0]
+        known = np.bincount(doc, n * self.gain[word]) > 0
+        for (i, _), row, fits in zip(held, share, known):
+            if fits or not self.only_known:
+                found[i] = [(self.model.names[k], float(min(1.0, row[k])))
+                            for k in np.argsort(-row, kind="stable") if row[k] > 0]
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> Column:
+def identify(docs: DataFrame, model: LanguageModel, only_known: bool = False) -> Column:
     """Column with the languages of ``docs.text``: array of (lang, share), largest first.
 
-    Empty for null texts, texts without a letter, and if the model has learned nothing.
+    Empty for null texts, texts without a letter, and if the model has learned nothing. With
+    ``only_known``, texts in a language that the model hasn't learned get none instead of the nearest one.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        judge = Identifier(held.value)
+        judge = Identifier(held.value, only_known)
         for texts in batches:
             yield pd.Series([[{"lang": k, "share": v} for k, v in t] for t in judge(texts.tolist())], dtype=object)
 

@@ -24,6 +24,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,106 +50,133 @@ PADDING = re.compile(r"={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.(eyJ[A-Za-z0-9_-]*)\.[A-Za-z0-9_-]{16,}")
 OPENSSH = b"openssh-key-v1\0"
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
+#: An RSA key has nine numbers and may list further primes; other keys have fewer parts.
+MOST_ITEMS = 10
 
 
-def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
-    """Tag and content of each DER element in ``data``; None if lengths don't fit exactly."""
-    items, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, size, at = data[at], data[at + 1], at + 2
-        if size >= 0x80:
-            width = size & 0x7F
-            if not 1 <= width <= 4 or at + width > len(data):
-                return None
-            size, at = int.from_bytes(data[at:at + width], "big"), at + width
-        if at + size > len(data):
-            return None
-        items.append((tag, data[at:at + size]))
-        at += size
+class Encoding:
+    """The lines of base64 (6 ``bits`` a character) or hex (4) from a place in a text on, as one row of characters.
+
+    Keys are checked by jumping from one length field to the next, so only the fields are decoded, and
+    text that is full of possible starts takes linear time.
+    """
+
+    def __init__(self, text: str, at: int, line: re.Pattern, bits: int):
+        self.bits, self.places, self.before, parts = bits, [], [0], []
+        while m := line.match(text, at):
+            parts.append(m[1])
+            self.places.append(m.start(1))
+            self.before.append(self.before[-1] + len(m[1]))
+            at = m.end()
+        self.chars, self.end, self.first = "".join(parts), at, 0
+
+    def start_at(self, place: int) -> bool:
+        """Count bytes from this place of the text; False if it isn't one of the characters."""
+        k = bisect_right(self.places, place) - 1
+        self.first = self.before[k] + place - self.places[k]
+        return self.first < self.before[k + 1]
+
+    @property
+    def size(self) -> int:
+        return (len(self.chars) - self.first) * self.bits // 8
+
+    def place_after(self, size: int) -> int:
+        """Where in the text the first ``size`` bytes end."""
+        last = self.first - (-8 * size // self.bits) - 1
+        k = bisect_right(self.before, last) - 1
+        return self.places[k] + last - self.before[k] + 1
+
+    def __getitem__(self, span: slice) -> bytes:
+        if self.bits == 4:
+            return bytes.fromhex(self.chars[self.first + 2 * span.start:self.first + 2 * min(span.stop, self.size)])
+        skipped = span.start // 3
+        part = self.chars[self.first + 4 * skipped:self.first + 4 * -(-span.stop // 3)]
+        whole = base64.b64decode(part[:-1] if len(part) % 4 == 1 else part + "=" * (-len(part) % 4))
+        return whole[span.start - 3 * skipped:span.stop - 3 * skipped]
+
+    def number(self, at: int, width: int) -> int:
+        return int.from_bytes(self[at:at + width], "big")
+
+
+def der_item(data: Encoding, at: int, end: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the content of the DER element at ``at``; None if it doesn't fit before ``end``."""
+    head = data[at:min(at + 6, end)]
+    if len(head) < 2:
+        return None
+    width = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[1] == 0x80 or width > 4 or len(head) < 2 + width:
+        return None
+    start = at + 2 + width
+    stop = start + (int.from_bytes(head[2:2 + width], "big") if width else head[1])
+    return (head[0], start, stop) if stop <= end else None
+
+
+def der_items(data: Encoding, at: int, end: int) -> list[tuple[int, int, int]]:
+    """The elements that fill ``at`` to ``end`` exactly; empty if they don't, or if there are more than any key has."""
+    items = []
+    while at < end:
+        item = der_item(data, at, end)
+        if not item or len(items) == MOST_ITEMS:
+            return []
+        items.append(item)
+        at = item[2]
     return items
 
 
-def private_key(data: bytes) -> bool:
-    """True for a DER private key: one sequence that starts with a version and holds what its kind requires."""
-    outer = der_items(data)
-    if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
-        return False
-    inner = der_items(outer[0][1])
-    if not inner or len(inner) < 2 or inner[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
-        return False
-    tags = [tag for tag, _ in inner]
-    if tags[:9] == [INTEGER] * 9:
-        return True
-    if len(tags) > 2 and tags[1:3] == [SEQUENCE, OCTETS]:
-        return bool(der_items(inner[1][1]))
-    return inner[0][1] == b"\1" and tags[1] == OCTETS and len(inner[1][1]) >= 16
-
-
-def der_size(data: bytes) -> int:
-    """Bytes of the DER private key that starts ``data``, by its header; 0 if no version number follows that."""
-    width = data[1] & 0x7F if data[1] >= 0x80 else 0
-    if data[0] != SEQUENCE or width > 4 or data[2 + width:4 + width] != b"\2\1":
+def private_key(data: Encoding) -> int:
+    """Bytes of the DER private key that starts ``data``: one sequence of a version and what its kind requires. 0 if there is none."""
+    outer = der_item(data, 0, data.size)
+    if not outer or outer[0] != SEQUENCE or data[outer[1]:outer[1] + 2] != b"\2\1":
+        return 0
+    items = der_items(data, outer[1], outer[2])
+    version = data.number(outer[1] + 2, 1)
+    if len(items) < 2 or version > 1:
         return 0
-    return 2 + width + (int.from_bytes(data[2:2 + width], "big") if width else data[1])
+    tags = [tag for tag, _, _ in items]
+    if (tags[:9] == [INTEGER] * 9 or tags[1:3] == [SEQUENCE, OCTETS] and der_items(data, *items[1][1:])
+            or version == 1 and tags[1] == OCTETS and items[1][2] - items[1][1] >= 16):
+        return outer[2]
+    return 0
 
 
-def openssh_size(data: bytes) -> int:
+def openssh_key(data: Encoding) -> int:
     """Bytes of the OpenSSH container that starts ``data``, 0 if there is no whole one.
 
     It has a magic, then names, keys and the private block with their lengths.
     """
-    if not data.startswith(OPENSSH):
-        return 0
-    at = len(OPENSSH)
-
-    def block() -> int | None:
-        nonlocal at
-        size = int.from_bytes(data[at:at + 4], "big")
-        at += 4 + size
-        return size if at <= len(data) else None
-
-    if any(block() is None for _ in range(3)):
-        return 0
-    keys = int.from_bytes(data[at:at + 4], "big")
+    at, size = len(OPENSSH), data.size
+    for _ in range(3):
+        at += 4 + data.number(at, 4)
+        if at + 4 > size:
+            return 0
+    keys = data.number(at, 4)
     at += 4
-    return at if 1 <= keys <= 16 and all(block() for _ in range(keys + 1)) else 0
+    if not 1 <= keys <= 16:
+        return 0
+    for _ in range(keys + 1):
+        length = data.number(at, 4) if at + 4 <= size else 0
+        at += 4 + length
+        if not length or at > size:
+            return 0
+    return at
 
 
 def encoded_keys(text: str, start: re.Pattern, line: re.Pattern, bits: int) -> Iterator[tuple[int, int, str]]:
     """``(start, end, kind)`` of private keys in base64 (6 ``bits`` a character) or hex (4).
 
-    A key says how long it is, so exactly its characters are read, over as many lines as they take,
-    and whatever follows, such as another key, is searched in turn.
+    A key says how long it is, so whatever follows, such as another key, is searched in turn.
     """
-    def read(at: int, size: int) -> tuple[bytes, int]:
-        """The next ``size`` bytes, or fewer if the encoding stops before, and where they end."""
-        left, parts = -(-8 * size // bits), []
-        while left and (m := line.match(text, at, at + left + 1000)):
-            parts.append(m[1][:left])
-            left, at = left - len(parts[-1]), m.start(1) + len(parts[-1])
-        chars = "".join(parts)
-        if bits == 4:
-            return bytes.fromhex(chars[:len(chars) // 2 * 2]), at
-        return decoded(chars[:-1] if len(chars) % 4 == 1 else chars), at
-
-    at = 0
+    at, data = 0, None
     while m := start.search(text, at):
-        at, kind = m.start() + 1, None
-        head, _ = read(m.start(), 15)
-        if size := der_size(head):
-            data, end = read(m.start(), size)
-            kind = "key" if private_key(data) else None
-        elif head == OPENSSH:
-            most = 4096
-            while not (size := openssh_size(data := read(m.start(), most)[0])) and len(data) == most:
-                most *= 2
-            end = read(m.start(), size)[1]
-            kind = "ssh" if size else None
-        if kind:
-            at = PADDING.match(text, end).end() if bits == 6 else end
-            yield m.start(), at, kind
+        at = m.start() + 1
+        if data is None or m.start() >= data.end or not data.start_at(m.start()):
+            data = Encoding(text, m.start(), line, bits)
+        ssh = data[0:len(OPENSSH)] == OPENSSH
+        if size := openssh_key(data) if ssh else private_key(data):
+            at = data.place_after(size)
+            if bits == 6:
+                at = PADDING.match(text, at).end()
+            yield m.start(), at, "ssh" if ssh else "key"
 
 
 def decoded(text: str) -> bytes:

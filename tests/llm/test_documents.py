@@ -7,6 +7,7 @@ import base64
 import json
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -163,6 +164,29 @@ def test_secrets_in_other_forms():
     assert found(f"x {upper} y") == [(upper, "key")] and secrets.secret_spans("AB12" * 20) == []
 
 
+@pytest.mark.parametrize("unit", [base64.b64encode(b"openssh-key-v1\0" + b"\0\0\0\x04none" * 2).decode(), "MIIEpAIBAAKCAQEA", "MIIEpAIBAAKCAQEA\n", "30820101020100"])
+def test_secret_scan_takes_linear_time(unit):
+    # Made-up text that is full of beginnings of keys.
+    started = time.process_time()
+    assert not [k for _, _, k in secrets.secret_spans(unit * (3_000_000 // len(unit))) if k != "hex"]
+    assert time.process_time() - started < 60
+
+
+def test_base_secrets_match_plain_search(rows):
+    rng = random.Random(12)
+    parts = ["password", "Token", "api_key", "APIKEY", " = ", ": ", "=", '"', "'", "abcdefgh", "short", "AKIA", "ABCDEFGHIJKL1234", "0123456789abcdef" * 2,
+             "ab12", " ", "\n", "é", "K", "sec", "secret", "ſecret"]
+    for text in ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(2000)] + [r[1] or "" for r in rows]:
+        low = "".join(c.lower() if c.isascii() else c for c in text)
+        expected, at = [], 0
+        while m := re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""").search(low, at):
+            expected += [(*m.span(), "assign")] * (len(m[2]) >= 8)
+            at = m.end()
+        for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
+            expected += [(*m.span(), kind) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+        assert sorted(s for s in secrets.secret_spans(text) if s[2] in secrets.BASE_KINDS) == sorted(expected)
+
+
 def test_quality_counts(docs, rows, empty):
     def counts(text: str | None) -> tuple:
         text = text or ""
