@@ -14,28 +14,35 @@ from quarry.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach, labelled by what they contain; the rest goes."""
-    found = languages.identify(docs, languages.train(docs))
+    """Documents in a language that the labelled ones teach, labelled by what they contain; the rest goes.
+
+    Null texts and texts without a letter go as well. If no document has a label, there is
+    nothing to learn from and all documents stay as they are.
+    """
+    model = languages.train(docs)
+    if not model.names:
+        return docs
+    found = languages.identify(docs, model, only_known=True)
     return (docs.withColumn("lang", F.get(found, F.lit(0))["lang"]).where("lang is not null").select(docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints are linked."""
+    """One document of each group whose fingerprints are linked. Null and empty texts are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, with keys, passwords and tokens in their texts masked."""
+    """All documents, with keys, passwords and tokens in their texts masked; null texts stay null."""
     return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents repeated or left out so that each source has its share of the words."""
+    """Documents repeated or left out so that each source has its share of the words. Null is a source of its own."""
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, also of repeated ones; null and empty texts have none."""
     return pieces.encode_texts(docs)
 
 
