@@ -13,6 +13,7 @@ texts. The model is a table of languages by bins, whatever the size of the corpu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ BINS = 1 << 16
 ROUNDS = 12
 PENALTY = 2.0
 UNKNOWN = "und"
+DIGIT = re.compile(rb"[0-9]")
 KNOWN_WORDS = 200_000
 #: Words times languages that are judged together.
 BATCH = 400_000
@@ -150,8 +152,10 @@ class Identifier:
         if self.places.new:
             scores = self.model.word_scores(self.places.new)
             # How much better the best language explains a word than trigrams drawn evenly from all bins do.
+            # Numbers and keys with digits belong to no language.
             sizes = np.fromiter(map(len, self.places.new), np.int64, len(self.places.new))
-            self.gain = np.append(self.gain, scores.max(axis=1) + sizes * np.log(BINS))
+            plain = np.fromiter((not DIGIT.search(w) for w in self.places.new), bool, len(self.places.new))
+            self.gain = np.append(self.gain, plain * (scores.max(axis=1) + sizes * np.log(BINS)))
             self.places.new = []
             self.likely = np.concatenate([self.likely, np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))])
         return found
@@ -182,7 +186,7 @@ class Identifier:
         pairs, n = np.unique(doc * len(self.likely) + np.concatenate(places), return_counts=True)
         doc, word = np.divmod(pairs, len(self.likely))
         share = mixtures(self.likely[word], doc, n.astype(float))
-        known = np.bincount(doc, n * self.gain[word]) > 0
+        known = np.bincount(doc, n * self.gain[word]) >= 0
         for (i, _), row, fits in zip(held, share, known):
             if fits or not self.only_known:
                 found[i] = [(self.model.names[k], float(min(1.0, row[k])))
