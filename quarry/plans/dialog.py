@@ -17,7 +17,7 @@ from quarry.sources.tables import Tables
 
 CHAT_ROLES = ["system", "user", "assistant", "tool"]
 # Role sequence accepted by conversation_assemble: optional system, then user/assistant alternating.
-ROLE_ORDER_RE = r"^(system\x01)?user(\x01assistant\x01user)*(\x01assistant)?$"
+ROLE_ORDER_RE = r"^(system\x01)?user(\x01assistant\x01user)*(\x01assistant)?\z"
 
 
 def transcripts(turns: DataFrame) -> DataFrame:

@@ -129,9 +129,10 @@ DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def props_valid() -> Column:
-    """True where ``props`` parses as a JSON object without anything after it."""
-    kind = F.schema_of_variant(F.try_parse_json("props"))
-    return F.coalesce(kind.startswith("OBJECT") & F.col("props").rlike(r"\}\s*$"), F.lit(False))
+    """True where ``props`` parses as one JSON object without anything after it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("props"), F.lit("]")))
+    return F.coalesce(F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
+                      & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def product_id() -> Column:
@@ -418,10 +419,9 @@ def last_view_before_purchase(user_events: DataFrame) -> DataFrame:
     purchases = ev.where(F.col("event_type") == "purchase").select(
         "user_id", F.col("event_id").alias("purchase_event_id"), F.col("event_time").alias("p_time"))
     views = ev.where(F.col("event_type") == "view")
-    product = F.from_json(F.col("props"), "product_id bigint").getField("product_id")
     m = asof_lookup(purchases, views, ["user_id"], F.col("p_time"), F.col("event_time"), [F.col("event_id")],
                     {"view_event_id": F.col("event_id"), "view_time": F.col("event_time"),
-                     "view_product_id": product})
+                     "view_product_id": product_id()})
     return m.select("purchase_event_id", "user_id", F.col("match.view_event_id"),
                     F.col("match.view_time"), F.col("match.view_product_id"),
                     F.floor((F.unix_micros("p_time") - F.unix_micros(F.col("match.view_time"))) / 1_000_000)
