@@ -137,32 +137,51 @@ def possible(hashes: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np
     yield np.flatnonzero(fine), keys
 
 
+#: Spreads the number of a preceding word over the bits of a key.
+SPREAD = 0x9E3779B1
+
+
+def preceding(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number of 16 bits for the word before each place."""
+    return np.append(np.uint64(0), hashes[:-1])[at] & np.uint64(0xFFFF)
+
+
 def sieve(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
-    """``(key, n)`` of phrases with one word more than there are filters."""
+    """``(key, n, before)`` of phrases with one word more than there are filters.
+
+    ``before`` is the smallest number of a word that precedes the phrase: later, only these occurrences speak for it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, numbers in read_words(batches):
-            *_, (at, keys) = possible(words.hashes[numbers], [f.value for f in filters])
-            keys, n = np.unique(keys[at], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            hashes = words.hashes[numbers]
+            *_, (at, keys) = possible(hashes, [f.value for f in filters])
+            if len(at):
+                order = np.argsort(keys[at])
+                at = at[order]
+                first = np.flatnonzero(np.append(True, np.diff(keys[at]) != 0))
+                before = np.minimum.reduceat(preceding(hashes, at), first)
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (
+                    keys[at[first]].view(np.int64), np.diff(np.append(first, len(at))), before)], ["key", "n", "before"])
 
-    return docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "key long, n long, before long").groupBy("key").agg(F.sum("n").alias("n"), F.min("before").alias("before"))
 
 
-def candidates(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
-    """``(key, w0, w1, w2, head, tail)`` of each phrase that passes its filter.
+def candidates(docs: DataFrame, filters: list[Broadcast], speakers: list[Broadcast]) -> DataFrame:
+    """``(key, w0, w1, w2, head, tail)`` of each phrase that occurs after the word that ``speakers`` knows for it.
 
     These are its key, the hashes of its words (the third may be 0), and its keys without the last and without the first word.
     """
     names = ["w0", "w1", "w2"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, seen = [f.value for f in filters], np.empty(0, np.uint64)
+        tables, speaking, seen = [f.value for f in filters], [f.value for f in speakers], np.empty(0, np.uint64)
         for words, numbers in read_words(batches):
             hashes = np.append(words.hashes[numbers], np.uint64(0))
-            for k, (at, keys) in enumerate(possible(hashes, tables[:-1]), 1):
+            for k, (at, keys) in enumerate(possible(hashes, tables), 1):
                 if k > 1:
+                    at = at[passes(speaking[k - 2], keys[at] ^ preceding(hashes, at) * np.uint64(SPREAD))]
                     found, first = np.unique(keys[at], return_index=True)
-                    new = passes(tables[k - 1], found) & ~np.isin(found, seen, assume_unique=True)
+                    new = ~np.isin(found, seen, assume_unique=True)
                     at, seen = at[first[new]], np.append(seen, found[new])
                     third = hashes[at + 2] if k == 3 else np.zeros(len(at), np.uint64)
                     yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)) for h in (hashes[at], hashes[at + 1], third)], names)
@@ -220,11 +239,13 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, co
     words = stored(word_counts(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= min_count)
-    filters = [bloom_filter(words)]
-    while len(filters) < 3:
-        level = stored(sieve(docs, filters).where(F.col("n") >= min_count).select("key"), "sieve")
-        filters.append(bloom_filter(level))
-    found = stored(candidates(docs, filters), "candidates")
+    filters, speakers = [bloom_filter(words)], []
+    while len(speakers) < 2:
+        level = stored(sieve(docs, filters[:len(speakers) + 1]).where(F.col("n") >= min_count).select("key", "before"), "sieve")
+        speakers.append(bloom_filter(level.select(F.col("key").bitwiseXOR(F.col("before") * SPREAD).alias("key"))))
+        if len(filters) < 2:
+            filters.append(bloom_filter(level))
+    found = stored(candidates(docs, filters, speakers), "candidates")
     counted = trie_counts(docs, found).where(F.col("n") >= min_count)
     phrases = stored(found.join(counted.withColumnRenamed("n", "a"), "key"), "phrases")
 
