@@ -25,7 +25,7 @@ REPLY = "assistant"
 CONTROL = re.compile(r"<(\\*)\|")
 ESCAPED = re.compile(r"<(\\*)\\\|")
 TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + "\n", re.DOTALL)
-EXAMPLES = "conv_id long, example int, context string, target string, closing string"
+EXAMPLES = "conv_id string, example int, context string, target string, closing string"
 BATCH_CHARS = 4_000_000
 
 
@@ -47,6 +47,11 @@ def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+def with_ids_as(df: DataFrame, kind: str) -> DataFrame:
+    """Ids pass through Python as text, since pandas turns long numbers beside a null into doubles."""
+    return df.withColumn("conv_id", F.col("conv_id").cast(kind))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Examples of ``turns`` (conv_id, turn, role, text): conv_id, example, context, target, closing.
 
@@ -56,8 +61,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     make a last example without a target (null), so that nothing is lost; leave it out for training.
 
     Null texts and roles are empty. Turns with the same number are ordered by role and text, a null
-    number comes first, repeated rows are repeated turns, and rows with a null conv_id
-    form one conversation.
+    number comes first, repeated rows are repeated turns, and each row with a null conv_id
+    is a conversation of its own.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conversation, prefix, waiting, number = object(), [], False, 0
@@ -68,8 +73,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
                 out.append((conversation, number, "".join(prefix), None, ""))
 
         for pdf in batches:
-            for conv, role, text in zip(pdf["conv_id"].astype(object).where(pdf["conv_id"].notna(), None), pdf["role"], pdf["text"]):
-                if conv != conversation:
+            for conv, role, text in zip(pdf["conv_id"], pdf["role"], pdf["text"]):
+                if conv is None or conv != conversation:
                     rest()
                     conversation, prefix, waiting, number = conv, [], False, 0
                 head, body, tail = f"{START}{escape_role(role)}\n", escape(text), f"{END}\n"
@@ -90,8 +95,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["conv_id", "example", "context", "target", "closing"])
 
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select(
-        "conv_id", "role", "text").mapInPandas(run, EXAMPLES)
+    spread = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    rows = rows.repartition("conv_id", spread).sortWithinPartitions("conv_id", "turn", "role", "text")
+    return with_ids_as(with_ids_as(rows.select("conv_id", "role", "text"), "string").mapInPandas(run, EXAMPLES), "long")
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -120,7 +126,7 @@ def chat_digests(examples: DataFrame) -> DataFrame:
                 if r.example == 0:
                     if held:
                         rows.append(row())
-                    held = {"conv_id": None if pd.isna(r.conv_id) else r.conv_id, "loss": sha256(), "loss_chars": 0, "chars": 0, "n": 0}
+                    held = {"conv_id": r.conv_id, "loss": sha256(), "loss_chars": 0, "chars": 0, "n": 0}
                 target = r.target or ""
                 last = r.context + target + r.closing
                 learned = unescape(target)
@@ -133,5 +139,6 @@ def chat_digests(examples: DataFrame) -> DataFrame:
         if held:
             yield pd.DataFrame([row()])
 
-    return examples.mapInPandas(run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                     "loss_sha256 string, formatted_chars long, n_examples long")
+    columns = ("conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+               "formatted_chars long, n_examples long")
+    return with_ids_as(with_ids_as(examples, "string").mapInPandas(run, columns), "long")

@@ -50,14 +50,29 @@ def rule_for(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return F.lit(None).cast("struct<rule:string,verdict:string>") if fitting is None else fitting
 
 
+def without_dots(url: Column) -> Column:
+    """``url`` with the folders ``.`` and ``..`` of its path resolved."""
+    def step(folders: Column, name: Column) -> Column:
+        # The first, empty name stands for the root, which has no parent.
+        return F.when(name == "..", F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))).otherwise(F.concat(folders, F.array(name)))
+
+    names = F.filter(F.split(F.regexp_replace(url_path(url), r"/(\.\.?)$", "/$1/"), "/"), lambda name: name != ".")
+    path = F.array_join(F.aggregate(F.slice(names, 2, F.size(names)), F.array(F.lit("")), step), "/")
+    root, rest = (F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)[^?#]*(.*)", k) for k in (1, 2))
+    return F.when(url_path(url).rlike(r"/\.\.?(/|$)"), F.concat(root, path, rest)).otherwise(url)
+
+
 def absolute_url(link: Column, url: Column) -> Column:
-    """``link`` as found on the page ``url``: absolute, with only a host, from the root, or beside the page."""
+    """``link`` as found on the page ``url``: absolute, with only a host, from the root, beside the page, or within it."""
     root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
-    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
-            .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
-            .when(link.startswith("/"), F.concat(root, link))
-            .otherwise(F.concat(folder, F.when(folder.endswith("/"), F.lit("")).otherwise(F.lit("/")), link)))
+    found = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+             .when(link.startswith("#"), url)
+             .when(link.startswith("?"), F.concat(F.regexp_extract(url, r"(?s)^([^?#]*)", 1), link))
+             .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+             .when(link.startswith("/"), F.concat(root, link))
+             .otherwise(F.concat(folder, F.when(folder.endswith("/"), F.lit("")).otherwise(F.lit("/")), link)))
+    return without_dots(found)
 
 
 def url_key(url: Column) -> Column:
@@ -74,6 +89,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
                       named(REFRESH_TAG, r"(?i)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)"))
     return (pages.where(F.col("url").contains("://") & F.col("html").rlike(r"(?i)canonical|refresh"))
             .select("url", F.explode(targets).alias("link")).where("link <> ''")
+            .withColumn("link", F.regexp_replace("link", "(?i)&(amp|#38|#x26);", "&"))
             .select(url_key(F.col("url")).alias("a"), url_key(absolute_url(F.col("link"), F.col("url"))).alias("b"))
             .where("a <> b"))
 

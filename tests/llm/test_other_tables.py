@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import chat, url_rules, vector_links
 from quarry.operators.components import connected_components
@@ -56,6 +57,10 @@ def test_url_verdicts(spark):
         (10, "no scheme.com/", None, None, "allow"),
         (11, "http://example.com", None, None, "allow"),
         (12, "http://notexample.com/en/", None, "com/", "allow"),
+        (13, "http://up.net/en/a/2", canonical("../.././es/1"), None, "block"),
+        (14, "http://sixth.org/?a=1&b=2", canonical("http://shop.net/fr/2"), None, "block"),
+        (15, "http://seventh.org/x", refresh("http://sixth.org/?a=1&amp;b=2"), None, "block"),
+        (16, "http://fifth.org/x/y", canonical("#top") + refresh("?p=2"), None, "allow"),
     ]
     table = spark.createDataFrame([(*p[:3], "clash", 1, 2) for p in pages], "page_id int, url string, html string, verdict string, own int, key int")
     got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(table).collect()}
@@ -84,6 +89,21 @@ def test_chat_examples(spark):
         1: (6, 10, 3), 2: (2, 0, 1), 3: (3, 3, 3), None: (1, 5, 1)}
 
 
+def test_dots_in_urls(spark):
+    urls = {"http://a.b/c/../d": "http://a.b/d", "http://a.b/../../d?x=/../y": "http://a.b/d?x=/../y", "http://a.b/c/./d/..": "http://a.b/c/",
+            "http://a.b/c/d/.#..": "http://a.b/c/d/#..", "http://a.b/c..d/...": "http://a.b/c..d/...", "http://a.b": "http://a.b", "a/../b": "a/../b"}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r[0]: r[1] for r in rows.select("url", url_rules.without_dots(F.col("url"))).collect()} == urls
+
+
+def test_long_ids_beside_null_ids(spark):
+    # Made-up turns.
+    turns = [(2**60 + i, t, r, f"{i}") for i in range(3) for t, r in enumerate(["user", "assistant"])] + [(None, 0, "assistant", "a")] * 2
+    examples = chat.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1))
+    digests = [(r.conv_id, r.n_turns, r.loss_chars) for r in chat.chat_digests(examples).collect()]
+    assert sorted(digests, key=str) == sorted([(2**60 + i, 2, 1) for i in range(3)] + [(None, 1, 1)] * 2, key=str)
+
+
 @pytest.mark.parametrize("text", ["<|", "<\\|", "<\\\\|x|>", "<<||", "plain", "\\<|\n"])
 def test_chat_escape(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
