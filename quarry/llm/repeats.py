@@ -108,15 +108,17 @@ def extended(docs: DataFrame, places: DataFrame, length: int = WINDOW) -> DataFr
 def repeated_stretches(docs: DataFrame, length: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """``(doc, version, start, n)``: runs of n windows from ``start`` that also start in a document with a smaller id."""
     seeds = stored(stretches(docs, length, anchor), "stretches")
-    first = seeds.groupBy("seed", "stretch").agg(F.min("doc").alias("first"))
-    shared = first.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    first = stored(seeds.groupBy("seed", "stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "first")
     # Beside copies of whole stretches, only anchors with stretches from several documents matter.
-    known = stored(seeds.join(first, ["seed", "stretch"]).join(shared, "seed")
-                   .where("doc > first or low < high"), "known")
+    # What is joined is stored before, so that Spark knows its size and can split the rows of a very common passage.
+    shared = stored(first.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+                    .where("low < high").select("seed", F.lit(True).alias("shared")), "shared")
+    matters = stored(first.join(shared, "seed", "left").where("first < last or shared").drop("last"), "matters")
+    known = stored(seeds.join(matters, ["seed", "stretch"]).where("doc > first or shared"), "known")
     whole = known.where("doc > first").select("doc", "version", "start", "n")
-    windows = stored(extended(docs, known.where("doc = first and low < high"), length), "windows")
-    earliest = (windows.groupBy("seed", "window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                .where("first < last").drop("last"))
+    windows = stored(extended(docs, known.where("doc = first and shared"), length), "windows")
+    earliest = stored(windows.groupBy("seed", "window").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                      .where("first < last").drop("last"), "earliest")
     single = windows.join(earliest, ["seed", "window"]).where("doc > first")
     return whole.union(single.select("doc", "version", "start", F.lit(1)))
 
