@@ -2,12 +2,12 @@
 
 What is an odd share of symbols or of repeated lines depends on the language
 and on where a text comes from. Each signal's distribution is therefore
-summarised per language and source in a quantile sketch and in sums. Both merge, so
-any number of tasks can build them, and a language's are the merger of those of
-its sources. The upper fence of a signal is its third quartile plus a multiple of its
-standard deviation; documents beyond a fence are dropped. Most documents have no
+summarised per language and source in a quantile sketch. Sketches merge, so
+any number of tasks can build them, and a language's is the merger of those of
+its sources. The upper fence of a signal is its third quartile plus a multiple of the
+deviation of its quantiles; documents beyond a fence are dropped. Most documents have no
 symbols and no repeated lines, so the quartiles of these signals are often 0, but
-their deviation tells how usual such documents are in a group. A source is judged as if
+the highest quantiles tell how usual such documents are in a group. A source is judged as if
 some documents of its language were added to it, and a language as if some of the corpus were.
 Two fixed rules, for very short and for mostly repeated texts, always hold.
 """
@@ -34,7 +34,9 @@ MAX_REPEATED_PERCENT = 30
 FENCE = 3.0
 #: So many documents of its language count with those of a source, and so many of the corpus with those of a language.
 ADDED = 50
-SKETCH_SIZE = 400
+SKETCH_SIZE = 2000
+#: The quantiles that describe a signal's distribution.
+RANKS = [(i + 0.5) / 500 for i in range(500)]
 
 
 def text_counts(text: bytes | None, hashes: WordHashes) -> tuple[int, int, int, int, int]:
@@ -87,24 +89,23 @@ def shares() -> dict[str, Column]:
 
 
 def fences(signals: DataFrame, fence: float = FENCE) -> DataFrame:
-    """``(group, fences)`` for each language and source, from merged sketches and sums."""
+    """``(group, fences)`` for each language and source, from merged sketches."""
     names = list(shares())
     rows = signals.select("lang", "source", *[v.alias(k) for k, v in shares().items()])
     by_source = stored(rows.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, SKETCH_SIZE).alias(k) for k in names],
-        *[F.sum(k).alias(f"{k}_sum") for k in names],
-        *[F.sum(F.col(k) * F.col(k)).alias(f"{k}_squares") for k in names]), "sketches")
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(k, SKETCH_SIZE).alias(k) for k in names]), "sketches")
 
     def merged(*by: str) -> DataFrame:
         return by_source.groupBy(*by).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(k, SKETCH_SIZE).alias(k) for k in names],
-            *[F.sum(f"{k}_{part}").alias(f"{k}_{part}") for k in names for part in ("sum", "squares")])
+            F.sum("n").alias("n"), *[F.kll_merge_agg_double(k, SKETCH_SIZE).alias(k) for k in names])
 
     def levels(of: DataFrame) -> Column:
         def level(k: str) -> Column:
-            mean = of[f"{k}_sum"] / of["n"]
-            return F.struct(F.kll_sketch_get_quantile_double(of[k], F.lit(0.75)).alias("third"), mean.alias("mean"),
-                            F.greatest(F.lit(0.0), of[f"{k}_squares"] / of["n"] - mean * mean).alias("variance")).alias(k)
+            def average(power: int) -> Column:
+                quantiles = F.kll_sketch_get_quantile_double(of[k], F.array(*map(F.lit, RANKS)))
+                return F.aggregate(quantiles, F.lit(0.0), lambda total, x: total + F.pow(x, F.lit(power))) / len(RANKS)
+            return F.struct(F.kll_sketch_get_quantile_double(of[k], F.lit(0.75)).alias("third"), average(1).alias("mean"),
+                            F.greatest(F.lit(0.0), average(2) - average(1) * average(1)).alias("variance")).alias(k)
         return F.struct(*[level(k) for k in names])
 
     def mixed(group: str, n: str, rest: str) -> Column:
@@ -119,11 +120,12 @@ def fences(signals: DataFrame, fence: float = FENCE) -> DataFrame:
             return F.struct(*[v.alias(x) for x, v in both.items()]).alias(k)
         return F.struct(*[level(k) for k in names])
 
-    own = by_source.select(F.struct("lang", "source").alias("group"), F.struct("lang").alias("language"),
-                           F.col("n").alias("n_own"), levels(by_source).alias("own"))
-    lang, whole = merged("lang"), merged()
-    lang = (lang.select(F.struct("lang").alias("of"), F.col("n").alias("n_lang"), levels(lang).alias("alone"))
-            .crossJoin(F.broadcast(whole.select(levels(whole).alias("of_all"))))
+    # Stored, so that the sketches are read once and not wherever a level is used.
+    own = stored(by_source.select(F.struct("lang", "source").alias("group"), F.struct("lang").alias("language"),
+                                  F.col("n").alias("n_own"), levels(by_source).alias("own")), "levels")
+    lang, whole = merged("lang"), merged().where("n > 0")  # an empty table has no quantiles
+    lang = stored(lang.select(F.struct("lang").alias("of"), F.col("n").alias("n_lang"), levels(lang).alias("alone")), "levels")
+    lang = (lang.crossJoin(F.broadcast(stored(whole.select(levels(whole).alias("of_all")), "levels")))
             .select("of", "n_lang", mixed("alone", "n_lang", "of_all").alias("of_lang")))
     found = (own.join(lang, own["language"].eqNullSafe(lang["of"]))
              .select("group", mixed("own", "n_own", "of_lang").alias("levels")))
