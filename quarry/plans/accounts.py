@@ -9,13 +9,13 @@ resurrect or overwrite a newer one), and writes a new version of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import nfc
 from quarry.operators.components import connected_components
 from quarry.operators.scan import running_scan
-from quarry.plans.events import CLEAN_COLUMNS, _user_events, read_event_table, run_event_ingest, write_event_table
+from quarry.plans.events import CLEAN_COLUMNS, _user_events, erase_from_days, read_event_table, run_event_ingest
 from quarry.plans.events import _with_clean as _wc
 from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
@@ -163,27 +163,71 @@ def deleted_accounts(changes: DataFrame) -> DataFrame:
     return changes.groupBy("user_id").agg(F.max_by("op", "change_seq").alias("op")).where("op = 'delete'").select("user_id")
 
 
-def erase_users(users: DataFrame, events: DataFrame, quarantine: DataFrame, history: DataFrame, out_dir: str) -> dict[str, str]:
-    """New versions of the three tables without any row of ``users``; rows without a user stay.
+def erase_from_table(path: str, users: DataFrame) -> None:
+    """Delete the rows of ``users`` from the Parquet table at ``path``, which stays as it is if it has none."""
+    table = users.sparkSession.read.parquet(path)
+    if not table.join(users, "user_id", "left_semi").isEmpty():
+        stored(table.join(users, "user_id", "left_anti").select(*table.columns), "kept_rows").write.mode("overwrite").parquet(path)
 
-    The caller removes the old versions once readers have moved on.
+
+def erase_users(users: DataFrame, events_path: str, other_paths: list[str]) -> None:
+    """Delete the rows of ``users`` from the event table and other stored tables, in place; rows without a user stay.
+
+    Afterwards no file of these tables holds their data. A second run changes nothing.
     """
-    paths = {name: f"{out_dir}/{name}" for name in ("events", "quarantine", "history")}
-    write_event_table(events.join(users, "user_id", "left_anti").select(*events.columns), paths["events"])
-    quarantine.join(users, "user_id", "left_anti").write.parquet(paths["quarantine"])
-    history.join(users, "user_id", "left_anti").write.parquet(paths["history"])
-    return paths
+    erase_from_days(events_path, users)
+    for path in other_paths:
+        erase_from_table(path, users)
 
 
 def account_data_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean event table after the data of deleted accounts has gone from it, the quarantine and the history."""
+    """The clean event table after the data of deleted accounts has gone from it, the quarantine, the history and its log."""
     t, out = Tables(spark, base_dir), scratch_path(spark, "erasure")
-    stored_tables = run_event_ingest(spark, t.event_log, f"{out}/before")
-    history = store_history(spark, [t.account_changes], f"{out}/before_history")
+    tables = run_event_ingest(spark, t.event_log, out)
+    store_history(spark, [t.account_changes], f"{out}/accounts")
     users = stored(deleted_accounts(t.account_changes), "deleted_accounts")
-    paths = erase_users(users, read_event_table(spark, stored_tables["events"]),
-                        spark.read.parquet(stored_tables["quarantine"]), history, f"{out}/after")
-    return read_event_table(spark, paths["events"]).select(*CLEAN_COLUMNS)
+    erase_users(users, tables["events"], [tables["quarantine"], f"{out}/accounts/history_v0", f"{out}/accounts/log_v0"])
+    return read_event_table(spark, tables["events"]).select(*CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- plan movements
+
+NO_ACCOUNT = "(no account)"
+
+
+def plan_movements(changes: DataFrame) -> DataFrame:
+    """How many users moved from which plan to which in each month; staying counts as a movement too.
+
+    Only months in which a user's account changed become rows of their own. The months between them
+    are added up as one step up and one down per plan, so users who never change cost nothing.
+    """
+    month = (F.year("changed_at") * 12 + F.month("changed_at") - 1).alias("month")
+    state = F.when(F.col("op") == "delete", NO_ACCOUNT).otherwise(F.coalesce("plan", F.lit("(none)")))
+    monthly = stored(changes.groupBy("user_id", month)
+                     .agg(F.max(F.struct("change_seq", state.alias("plan"))).alias("last")), "monthly_plans")
+    end = monthly.agg(F.max("month") + 1).first()[0]
+    months = Window.partitionBy("user_id").orderBy("month")
+    ends = monthly.select("user_id", "month", F.max("last").over(months)["plan"].alias("to_plan"))
+    moves = ends.select("month", "to_plan", F.coalesce(F.lag("to_plan").over(months), F.lit(NO_ACCOUNT)).alias("from_plan"),
+                        F.coalesce(F.lead("month").over(months), F.lit(end)).alias("until"))
+    changed = moves.groupBy("month", "from_plan", "to_plan").agg(F.count(F.lit(1)).alias("n_users"))
+    steps = (moves.where(F.col("until") > F.col("month") + 1)
+             .select("to_plan", F.inline(F.array(F.struct((F.col("month") + 1).alias("month"), F.lit(1).alias("step")),
+                                                 F.struct(F.col("until").alias("month"), F.lit(-1).alias("step")))))
+             .groupBy("to_plan", "month").agg(F.sum("step").alias("step")))
+    by_plan = Window.partitionBy("to_plan").orderBy("month")
+    stayed = (steps.select("to_plan", "month", F.sum("step").over(by_plan).alias("n_users"), F.lead("month").over(by_plan).alias("until"))
+              .where("n_users > 0")
+              .select(F.explode(F.sequence("month", F.col("until") - 1)).alias("month"), F.col("to_plan").alias("from_plan"),
+                      "to_plan", "n_users"))
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
+    return (changed.unionByName(stayed).where(f"from_plan <> '{NO_ACCOUNT}' OR to_plan <> '{NO_ACCOUNT}'")
+            .groupBy(first_day.alias("month"), "from_plan", "to_plan").agg(F.sum("n_users").alias("n_users")))
+
+
+def account_plan_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month by month, how many accounts joined, left, stayed on a plan or switched."""
+    return plan_movements(Tables(spark, base_dir).account_changes)
 
 
 # ---------------------------------------------------------------- event enrichment
@@ -259,6 +303,20 @@ ACCOUNT_DATA_ERASURE_SQL = _wc(", " + _CH_CTE + """
 SELECT * FROM clean WHERE user_id IS NULL OR user_id NOT IN (
   SELECT user_id FROM ch GROUP BY user_id HAVING arg_max(op, change_seq) = 'delete')""")
 
+ACCOUNT_PLAN_MOVEMENTS_SQL = "WITH " + _CH_CTE + """
+, months AS (SELECT unnest(generate_series(date_trunc('month', min(changed_at)), date_trunc('month', max(changed_at)),
+                                           INTERVAL 1 MONTH)) AS m FROM ch),
+users AS (SELECT DISTINCT user_id FROM ch),
+moves AS (
+  SELECT m, user_id,
+    coalesce((SELECT arg_max(CASE WHEN op = 'delete' THEN '(no account)' ELSE coalesce(plan, '(none)') END, change_seq)
+              FROM ch WHERE ch.user_id = users.user_id AND changed_at < m), '(no account)') AS from_plan,
+    coalesce((SELECT arg_max(CASE WHEN op = 'delete' THEN '(no account)' ELSE coalesce(plan, '(none)') END, change_seq)
+              FROM ch WHERE ch.user_id = users.user_id AND changed_at < m + INTERVAL 1 MONTH), '(no account)') AS to_plan
+  FROM months, users)
+SELECT CAST(m AS DATE) AS month, from_plan, to_plan, count(*) AS n_users FROM moves
+WHERE from_plan <> '(no account)' OR to_plan <> '(no account)' GROUP BY ALL"""
+
 EVENTS_WITH_ACCOUNT_VERSION_SQL = _wc(", " + _CH_CTE + """
 , v AS (SELECT e.event_id, e.user_id, e.event_time, e.event_type, e.event_day,
           (SELECT max(change_seq) FROM ch WHERE ch.user_id = e.user_id AND ch.changed_at <= e.event_time) AS ver

@@ -26,6 +26,9 @@ EVENT_TYPES = ["view", "click", "add_to_cart", "purchase", "signup", "error"]
 MAX_EARLY = "7 days"
 MAX_AHEAD = "1 hour"
 
+# Tasks that share the rows of one day when days are written.
+DAY_FILES = 8
+
 CLEAN_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("event_time", T.TimestampType()),
     T.StructField("ingest_time", T.TimestampType()), T.StructField("user_id", T.LongType()),
@@ -86,6 +89,26 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
+def erase_from_days(events_path: str, users: DataFrame) -> None:
+    """Delete the rows of ``users`` from a stored event table; only the days that hold any are written again.
+
+    What stays of these days is stored apart first, so that a failure while they are replaced loses nothing.
+    A day that held nothing else becomes an empty partition.
+    """
+    spark = users.sparkSession
+    table = read_event_table(spark, events_path)
+    days = [r.event_day for r in table.join(users, "user_id", "left_semi").select("event_day").distinct().collect()]
+    if not days:
+        return
+    kept = stored(table.where(F.col("event_day").isin(days)).join(users, "user_id", "left_anti").select(*table.columns),
+                  "kept_events")
+    (kept.repartition("event_day", F.pmod("event_id", F.lit(DAY_FILES))).sortWithinPartitions("event_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(events_path))
+    left = {r.event_day for r in kept.select("event_day").distinct().collect()}
+    for day in set(days) - left:
+        kept.where("false").drop("event_day").write.mode("overwrite").parquet(f"{events_path}/event_day={day}")
+
+
 def run_event_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Batch ingest: write the clean day-partitioned table and the quarantine table."""
     paths = {"events": f"{out_dir}/events", "quarantine": f"{out_dir}/quarantine"}

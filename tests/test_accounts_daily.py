@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import accounts, daily, marketing
+from quarry.plans import accounts, daily, events, marketing
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -14,6 +17,7 @@ CASES = [
     (accounts, "account_state_merge", accounts.ACCOUNT_STATE_MERGE_SQL),
     (accounts, "account_history_versions", accounts.ACCOUNT_HISTORY_VERSIONS_SQL),
     (accounts, "account_data_erasure", accounts.ACCOUNT_DATA_ERASURE_SQL),
+    (accounts, "account_plan_movements", accounts.ACCOUNT_PLAN_MOVEMENTS_SQL),
     (marketing, "channel_revenue_attribution", marketing.CHANNEL_REVENUE_ATTRIBUTION_SQL),
     (accounts, "events_with_account_version", accounts.EVENTS_WITH_ACCOUNT_VERSION_SQL),
     (accounts, "conversion_by_account_plan", accounts.CONVERSION_BY_ACCOUNT_PLAN_SQL),
@@ -53,6 +57,32 @@ def test_history_merge_matches_rebuild(spark, odd):
     assert current.count() == 0
 
 
+def test_erasure_rewrites_only_the_days_it_touches(spark, odd):
+    raw = read_table(spark, odd, "event_log")
+    out = scratch_path(spark, "erase")
+    paths = events.run_event_ingest(spark, raw, out)
+    table = events.read_event_table(spark, paths["events"])
+    by_day = {}
+    for r in table.select("event_day", "user_id").distinct().collect():
+        by_day.setdefault(r.event_day, set()).add(r.user_id)
+    user = min((u for users in by_day.values() for u in users if u is not None),
+               key=lambda u: sum(u in users for users in by_day.values()))
+    lonely = spark.createDataFrame([(9, user), (10, 1)], "event_id long, user_id long")
+    day = "1999-01-01"
+    (lonely.where(f"user_id = {user}").withColumn("event_day", F.lit(day).cast("date"))
+     .write.mode("append").partitionBy("event_day").parquet(paths["events"]))
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{paths['events']}/event_day=*/*.parquet")}
+    expected = rows_of_spark(events.read_event_table(spark, paths["events"]).where(f"user_id IS NULL OR user_id <> {user}"))
+    gone = spark.createDataFrame([(user,)], "user_id long")
+    for _ in range(2):
+        accounts.erase_users(gone, paths["events"], [paths["quarantine"]])
+        assert rows_of_spark(events.read_event_table(spark, paths["events"])) == expected
+    touched = {str(d) for d, users in by_day.items() if user in users} | {day}
+    after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{paths['events']}/event_day=*/*.parquet")}
+    for f, changed in before.items():
+        assert (after.get(f) == changed) != (f.split("event_day=")[1][:10] in touched)
+
+
 def test_late_upsert_in_slices_equals_full(spark, odd):
     raw = read_table(spark, odd, "event_log")
     fx = read_table(spark, odd, "fx_rates")
@@ -61,14 +91,14 @@ def test_late_upsert_in_slices_equals_full(spark, odd):
 
 
 def test_propensity_ignores_the_judged_week(spark, data_root):
-    events = marketing._user_events(spark, f"{data_root}/sf0.1")
-    got = marketing.purchase_propensity(events, "2026-03-22", scratch_path(spark, "propensity")).toPandas()
+    log = marketing._user_events(spark, f"{data_root}/sf0.1")
+    got = marketing.purchase_propensity(log, "2026-03-22", scratch_path(spark, "propensity")).toPandas()
     assert got["p_buy"].between(0, 1).all() and got["user_id"].is_unique
     ranks = got["p_buy"].rank()
     yes = got["bought"].sum()
     auc = (ranks[got["bought"]].sum() - yes * (yes + 1) / 2) / (yes * (len(got) - yes))
     assert auc >= 0.6
-    earlier = marketing.purchase_propensity(events.where("event_time < '2026-03-22'"), "2026-03-22",
+    earlier = marketing.purchase_propensity(log.where("event_time < '2026-03-22'"), "2026-03-22",
                                             scratch_path(spark, "propensity")).toPandas()
     both = got.merge(earlier, on="user_id", suffixes=("", "_earlier"))
     assert len(both) == len(got) == len(earlier) and not earlier["bought"].any()
