@@ -19,18 +19,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 BATCHES = 2
 
 
+def by_token(pairs: DataFrame) -> DataFrame:
+    """Pairs with equal tokens together and in order, so that a reader skips the parts of a file with other words.
+
+    Partitions that a very common pair would make too large are split.
+    """
+    return pairs.hint("rebalance", "token", "next").sortWithinPartitions("token", "next", "doc_id", "pos")
+
+
 def add_segment(docs: DataFrame, index_dir: str, name: str) -> None:
     """Index ``docs`` (doc_id, text) as the segment ``name``; no other segment is read or changed.
 
-    A batch that runs again under its name replaces its own segment. Rows are ordered by token, so a
-    reader skips the parts of a file that hold other words.
+    A batch that runs again under its name replaces its own segment.
     """
     tokens = docs.select("doc_id", letter_digit_tokens(F.col("text")).alias("t")).where(F.size("t") > 1)
     pairs = F.arrays_zip(F.col("t").alias("token"), F.slice("t", F.lit(2), F.size("t")).alias("next"))
     (tokens.select("doc_id", F.posexplode(pairs).alias("pos", "pair"))
      .select("pair.token", "pair.next", "doc_id", "pos").where(F.col("next").isNotNull())
-     .repartitionByRange("token", "next", "doc_id").sortWithinPartitions("token", "next", "doc_id", "pos")
-     .write.mode("overwrite").parquet(f"{index_dir}/segment={name}"))
+     .transform(by_token).write.mode("overwrite").parquet(f"{index_dir}/segment={name}"))
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
@@ -39,8 +45,7 @@ def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
 
 def merge_segments(spark: SparkSession, index_dir: str, merged_dir: str) -> None:
     """Write all segments of an index as the only segment of a new one, once there are many small ones."""
-    (read_index(spark, index_dir).drop("segment").repartitionByRange("token", "next", "doc_id")
-     .sortWithinPartitions("token", "next", "doc_id", "pos").write.parquet(f"{merged_dir}/segment=merged"))
+    read_index(spark, index_dir).drop("segment").transform(by_token).write.parquet(f"{merged_dir}/segment=merged")
 
 
 def sentences(texts: DataFrame) -> DataFrame:
