@@ -84,10 +84,13 @@ def vector_table_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_vectors(items: DataFrame) -> DataFrame:
-    """Valid vectors with their unit vector in double precision."""
+    """Valid vectors with their unit vector in double precision.
+
+    Spark may divide before it drops the invalid rows, so a length of zero must not be an error.
+    """
     v = validated(items).where("is_valid")
     return v.select("vec_id", "model", "category", "created_at",
-                    F.transform("embedding", lambda x: x.cast("double") / F.col("norm")).alias("u"))
+                    F.transform("embedding", lambda x: x.cast("double") / F.nullif("norm", F.lit(0.0))).alias("u"))
 
 
 # ---------------------------------------------------------------- array statistics

@@ -11,6 +11,7 @@ import pytest
 
 from quarry.plans import vectors
 from quarry.plans.vectors import MODEL_DIMS
+from quarry.session import stored
 from quarry.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
@@ -186,3 +187,19 @@ def test_near_identical_pairs_are_complete(spark, sf001):
     got = {(r.vec_a, r.vec_b): r.cosine for r in near_identical_pairs(v).collect()}
     assert expected and set(got) == set(expected)
     assert all(abs(got[k] - c) < 1e-9 for k, c in expected.items())
+
+
+def test_zero_vectors_do_not_stop_the_search_for_near_copies(spark):
+    """Made-up vectors; those without a length are invalid. Large tables are joined without a broadcast."""
+    from quarry.plans.vectors import near_identical_pairs, valid_vectors
+    from quarry.sources.tables import SCHEMAS
+    rows = [{"vec_id": i, "model": "enc-b-32", "embedding": [float(i % 3)] * 32} for i in range(9)]
+    items = stored(spark.createDataFrame(rows, SCHEMAS["vector_items"]), "zero_vectors")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {(r.vec_a, r.vec_b) for r in near_identical_pairs(valid_vectors(items)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    ids = [1, 2, 4, 5, 7, 8]
+    assert got == {(a, b) for a in ids for b in ids if a < b}
