@@ -7,6 +7,7 @@ The words of the phrases are numbered, and a word enters the trie as three digit
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 SHIFTS = (16, 8, 0)
 DIGITS = 256
@@ -52,10 +53,11 @@ class PhraseTrie:
     """Phrases given as rows of word hashes, with zeros after their end."""
 
     def __init__(self, phrases: np.ndarray):
-        self.vocabulary = np.unique(phrases[phrases != 0])
+        vocabulary = np.unique(phrases[phrases != 0])
+        self.vocabulary = pd.Index(vocabulary)
         if len(self.vocabulary) >= 1 << 24:
             raise ValueError("too many different words for one trie")
-        ids = np.where(phrases != 0, np.searchsorted(self.vocabulary, phrases), -1).astype(np.int32)
+        ids = np.where(phrases != 0, np.searchsorted(vocabulary, phrases), -1).astype(np.int32)
         order = np.lexsort(ids.T[::-1])
         ids = ids[order]
         node, n_nodes, edges = np.zeros(len(ids), np.int32), 1, []
@@ -80,16 +82,16 @@ class PhraseTrie:
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word, -1 for words that no phrase has."""
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, -1).astype(np.int32)
+        return self.vocabulary.get_indexer(hashes).astype(np.int32)
 
-    def count(self, words: np.ndarray) -> np.ndarray:
+    def count(self, words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
         """How often each phrase occurs in a row of word numbers; -1 ends every phrase.
 
-        A state starts at each word. All states advance together, and those without a way on are dropped.
+        A state starts at each word, or only at the places ``at``. All states advance together, and those without a way
+        on are dropped.
         """
         words = np.append(words, np.full(self.width, -1, np.int32))
-        at, counts = np.flatnonzero(words >= 0), np.zeros(self.n_phrases, np.int64)
+        at, counts = np.flatnonzero(words >= 0) if at is None else at, np.zeros(self.n_phrases, np.int64)
         state = np.zeros(len(at), np.int32)
         for k in range(self.width):
             on = words[at + k] >= 0

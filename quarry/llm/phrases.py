@@ -2,11 +2,12 @@
 
 Phrases of two or three words are mined for each language, level by level:
 
-1. The words are counted.
+1. The words are counted, and the texts are stored as hashes of their words. All later steps read those.
 2. A sieve adds up hashes of the phrases whose parts of one word less are frequent (no other
    phrase can be). Hashes that stay rare rule out their phrases.
 3. The phrases that remain are candidates. They are put into double-array tries of a bounded size.
-   Each is broadcast, and the tasks run all positions of their texts through it at once; their counts are summed.
+   Each is broadcast, and the tasks run the positions of their texts that begin with its pairs of words through
+   it at once; their counts are summed.
 
 What is known of a level below reaches the tasks as a Bloom filter of bounded size, so it may let a rare
 phrase through, but never holds back a frequent one. Only the counts of the tries enter the result.
@@ -35,6 +36,8 @@ TOP = 2000
 #: A phrase goes if a longer one that holds it occurs at least this often, in percent of it.
 COVERED = 50
 KNOWN_WORDS = 300_000
+#: Short rows keep small the batches in which Spark hands them on.
+ROW_WORDS = 200
 #: Phrases in one trie.
 PART = 1_000_000
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
@@ -79,8 +82,17 @@ def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.nd
             yield words, words.read(texts)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(key, lang, word, n)`` for every word."""
+def hashed_rows(numbers: np.ndarray, hashes: np.ndarray) -> pa.Array:
+    """The hash of each word, in rows of about ``ROW_WORDS`` that end where pieces do."""
+    ends = np.flatnonzero(numbers == 0) + 1
+    cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(ROW_WORDS, len(numbers), ROW_WORDS))], len(numbers)))
+    return pa.array([row.tobytes() for row in np.split(hashes[numbers], cuts[:-1])], pa.binary())
+
+
+def read_once(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(key, lang, word, n)`` for every word, and the texts as ``(hashes)``, where 0 ends a piece."""
+    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("hashes", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[Words, np.ndarray] = {}
 
@@ -89,7 +101,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             n[0] = 0
             some = np.flatnonzero(n)
             names = pa.array(words.places, pa.binary()).take(pa.array(some)).cast(pa.string())
-            return pa.RecordBatch.from_arrays([pa.repeat(words.lang, len(some)), names, pa.array(n[some])], ["lang", "word", "n"])
+            return pa.RecordBatch.from_arrays(
+                [pa.repeat(words.lang, len(some)), names, pa.array(n[some]), pa.nulls(len(some), pa.binary())], schema=schema)
 
         for words, numbers in read_words(batches):
             for old in [w for w in counts if w.lang == words.lang and w is not words]:
@@ -98,10 +111,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
             if words in counts:
                 n[:len(counts[words])] += counts[words]
             counts[words] = n
+            texts = hashed_rows(numbers, words.hashes)
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(texts), t) for t in schema.types[:3]), texts], schema=schema)
         yield from map(rows, list(counts))
 
-    counts = docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return counts.select(F.xxhash64("lang", "word").alias("key"), "lang", "word", "n")
+    read = stored(docs.mapInArrow(run, "lang string, word string, n long, hashes binary"), "words_read", "zstd")
+    counts = read.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return (stored(counts.select(F.xxhash64("lang", "word").alias("key"), "lang", "word", "n"), "words"),
+            read.where("hashes is not null").select("hashes"))
+
+
+def read_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word hashes of many texts in a row, in blocks of bounded size."""
+    for batch in text_slices(batches, 0, 4 << 20):
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
 
 
 def bloom_filter(keys: DataFrame) -> Broadcast:
@@ -142,18 +165,17 @@ SPREAD = 0x9E3779B1
 
 
 def preceding(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A number of 16 bits for the word before each place."""
-    return np.append(np.uint64(0), hashes[:-1])[at] & np.uint64(0xFFFF)
+    """A number of 8 bits for the word before each place."""
+    return np.append(np.uint64(0), hashes[:-1])[at] & np.uint64(0xFF)
 
 
-def sieve(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
+def sieve(texts: DataFrame, filters: list[Broadcast]) -> DataFrame:
     """``(key, n, before)`` of phrases with one word more than there are filters.
 
     ``before`` is the smallest number of a word that precedes the phrase: later, only these occurrences speak for it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, numbers in read_words(batches):
-            hashes = words.hashes[numbers]
+        for hashes in read_hashes(batches):
             *_, (at, keys) = possible(hashes, [f.value for f in filters])
             if len(at):
                 order = np.argsort(keys[at])
@@ -163,10 +185,10 @@ def sieve(docs: DataFrame, filters: list[Broadcast]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (
                     keys[at[first]].view(np.int64), np.diff(np.append(first, len(at))), before)], ["key", "n", "before"])
 
-    return docs.mapInArrow(run, "key long, n long, before long").groupBy("key").agg(F.sum("n").alias("n"), F.min("before").alias("before"))
+    return texts.mapInArrow(run, "key long, n long, before long").groupBy("key").agg(F.sum("n").alias("n"), F.min("before").alias("before"))
 
 
-def candidates(docs: DataFrame, filters: list[Broadcast], speakers: list[Broadcast]) -> DataFrame:
+def candidates(texts: DataFrame, filters: list[Broadcast], speakers: list[Broadcast]) -> DataFrame:
     """``(key, w0, w1, w2, head, tail)`` of each phrase that occurs after the word that ``speakers`` knows for it.
 
     These are its key, the hashes of its words (the third may be 0), and its keys without the last and without the first word.
@@ -175,8 +197,8 @@ def candidates(docs: DataFrame, filters: list[Broadcast], speakers: list[Broadca
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, speaking, seen = [f.value for f in filters], [f.value for f in speakers], np.empty(0, np.uint64)
-        for words, numbers in read_words(batches):
-            hashes = np.append(words.hashes[numbers], np.uint64(0))
+        for hashes in read_hashes(batches):
+            hashes = np.append(hashes, np.uint64(0))
             for k, (at, keys) in enumerate(possible(hashes, tables), 1):
                 if k > 1:
                     at = at[passes(speaking[k - 2], keys[at] ^ preceding(hashes, at) * np.uint64(SPREAD))]
@@ -194,35 +216,40 @@ def candidates(docs: DataFrame, filters: list[Broadcast], speakers: list[Broadca
             key, head, tail = (pa.array(k.view(np.int64)) for k in keys)
             yield pa.RecordBatch.from_arrays([key, *batch.columns, head, tail], ["key", *names, "head", "tail"])
 
-    return (docs.mapInArrow(run, "w0 long, w1 long, w2 long").distinct()
+    return (texts.mapInArrow(run, "w0 long, w1 long, w2 long").distinct()
             .mapInArrow(keyed, "key long, w0 long, w1 long, w2 long, head long, tail long"))
 
 
-def trie_counts(docs: DataFrame, phrases: DataFrame, most: int = PART) -> DataFrame:
-    """``(key, n)`` of the given candidates, with one trie and one pass over the texts for each ``most`` of them."""
+def trie_counts(texts: DataFrame, phrases: DataFrame, most: int = PART) -> DataFrame:
+    """``(key, n)`` of the given candidates, with one trie and one pass over the texts for about ``most`` of them.
+
+    Phrases that begin with the same two words share a trie, so each place in the texts is looked up in one of them.
+    """
     n_parts = max(1, -(-phrases.count() // most))
+    pair = F.when(F.col("w2") == 0, F.col("key")).otherwise(F.col("head"))
 
-    def counter(part: Broadcast) -> Callable:
+    def counter(part: Broadcast, k: int) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie, keys = part.value
-            total, known, ids = np.zeros(len(keys), np.int64), None, np.empty(0, np.int32)
-            ids_of: dict[Words, np.ndarray] = {}
-            for words, numbers in read_words(batches):
-                ids = ids_of.pop(words, np.empty(0, np.int32))
-                ids = np.append(ids, trie.ids(words.hashes[len(ids):]))
-                ids_of = {w: i for w, i in ids_of.items() if w.lang != words.lang} | {words: ids}
-                total += trie.count(ids[numbers])
+            total = np.zeros(len(keys), np.int64)
+            for hashes in read_hashes(batches):
+                at = np.flatnonzero(joined(hashes[:-1], hashes[1:]).view(np.int64) % n_parts == k)
+                near = np.zeros(len(hashes) + 1, bool)
+                near[at] = near[at + 1] = near[at + 2] = True
+                ids = np.full(len(hashes), -1, np.int32)
+                ids[near[:-1]] = trie.ids(hashes[near[:-1]])
+                total += trie.count(ids, at)
             some = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(total[some])], ["key", "n"])
         return run
 
     counted = []
     for k in range(n_parts):
-        rows = phrases.where(F.pmod("key", F.lit(n_parts)) == k).select("key", "w0", "w1", "w2").toArrow()
+        rows = phrases.where(F.pmod(pair, F.lit(n_parts)) == k).select("key", "w0", "w1", "w2").toArrow()
         if rows.num_rows:
             trie = PhraseTrie(np.stack([c.to_numpy() for c in rows.columns[1:]], axis=1).view(np.uint64))
-            part = docs.sparkSession.sparkContext.broadcast((trie, rows["key"].to_numpy()))
-            counted.append(stored(docs.mapInArrow(counter(part), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts"))
+            part = texts.sparkSession.sparkContext.broadcast((trie, rows["key"].to_numpy()))
+            counted.append(stored(texts.mapInArrow(counter(part, k), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts"))
     return reduce(DataFrame.union, counted) if counted else phrases.select("key", F.lit(0).cast("long").alias("n"))
 
 
@@ -236,17 +263,17 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, co
     percent as often is left out. Null texts are empty and a null language is ``und``; repeated rows count each time.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words = stored(word_counts(docs), "words")
+    words, texts = read_once(docs)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= min_count)
     filters, speakers = [bloom_filter(words)], []
     while len(speakers) < 2:
-        level = stored(sieve(docs, filters[:len(speakers) + 1]).where(F.col("n") >= min_count).select("key", "before"), "sieve")
+        level = stored(sieve(texts, filters[:len(speakers) + 1]).where(F.col("n") >= min_count).select("key", "before"), "sieve")
         speakers.append(bloom_filter(level.select(F.col("key").bitwiseXOR(F.col("before") * SPREAD).alias("key"))))
         if len(filters) < 2:
             filters.append(bloom_filter(level))
-    found = stored(candidates(docs, filters, speakers), "candidates")
-    counted = trie_counts(docs, found).where(F.col("n") >= min_count)
+    found = stored(candidates(texts, filters, speakers), "candidates")
+    counted = trie_counts(texts, found).where(F.col("n") >= min_count)
     phrases = stored(found.join(counted.withColumnRenamed("n", "a"), "key"), "phrases")
 
     parts = words.select("key", "n").union(phrases.select("key", F.col("a").alias("n")))

@@ -66,6 +66,26 @@ def test_phrases_of_an_empty_table(docs):
     assert phrases.mine_phrases(docs.where("false")).count() == 0
 
 
+def test_phrases_read_the_texts_once(spark, docs, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert phrases.mine_phrases(docs.mapInArrow(counted, docs.schema), min_count=4, top=25).count() > 0
+    assert read.value == len(rows)
+
+
+def test_stored_rows_of_hashes_end_with_a_piece():
+    numbers = np.append(np.random.default_rng(3).integers(0, 900, 50_000), 0)
+    hashes = np.append(0, np.arange(1, 900) * 7).astype(np.uint64)
+    stored = [np.frombuffer(r, np.uint64) for r in phrases.hashed_rows(numbers, hashes).to_pylist()]
+    assert len(stored) > 10 and all(r[-1] == 0 for r in stored)
+    assert np.concatenate(stored).tolist() == hashes[numbers].tolist()
+
+
 def test_trie_with_crowded_nodes():
     rng = np.random.default_rng(2)
     words = rng.integers(1, 1 << 62, 700).astype(np.uint64)
