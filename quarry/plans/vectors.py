@@ -29,6 +29,8 @@ MODEL_DIMS = {"enc-a-48": 48, "enc-b-32": 32}
 # The approximate index is tuned on this many vectors of each model, to find this share of their neighbours.
 TUNING_QUERIES = 200
 TUNING_RECALL = 0.97
+# A vector is sent to about this many cells at most, however many vectors there are.
+MOST_CELLS = 8
 
 
 def _dim_expected(model: Column) -> Column:
@@ -140,12 +142,31 @@ def vector_exact_topk(spark: SparkSession, base_dir: str, day: str = "2026-03-28
     return exact_topk(v, q)
 
 
+def _cells_to_search(centres: np.ndarray, pairs: list[tuple[list[float], list[float]]], recall: float) -> tuple[np.ndarray, int]:
+    """The centres to use, and how many cells nearest to a vector hold the share ``recall`` of its neighbours.
+
+    ``pairs`` are vectors with a neighbour each. Half of the centres are left out as long as it takes more than MOST_CELLS cells.
+    """
+    if not pairs:
+        return centres, 1
+    asked, found = (np.array(side) for side in zip(*pairs))
+    while True:
+        near = asked @ centres.T
+        home = (found @ centres.T).argmax(axis=1)
+        places = 1 + (near > near[np.arange(len(near)), home][:, None]).sum(axis=1)
+        n = int(np.quantile(places, recall, method="higher"))
+        if n <= MOST_CELLS:
+            return centres, n
+        centres = centres[:max(MOST_CELLS, len(centres) // 2)]
+
+
 def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, tuning: int = TUNING_QUERIES) -> DataFrame:
     """About the k nearest vectors of the same model for every vector of ``v`` (vec_id, model, u).
 
-    A model's n vectors are stored in about sqrt(n) cells, each around a sampled vector, and every vector looks
-    for neighbours in the cells nearest to it. How many cells that takes depends on the data, so the exact
-    neighbours of ``tuning`` vectors per model decide it: as many as hold the share ``recall`` of them.
+    A model's vectors are stored in cells, each around a sampled vector, and every vector looks for neighbours in
+    the cells nearest to it. How many cells that takes depends on the data, so the exact neighbours of ``tuning``
+    vectors per model decide it: as many as hold the share ``recall`` of them. There are sqrt(n) cells for n vectors,
+    or fewer and larger ones where a vector would have to be sent to more than MOST_CELLS of them.
     A vector whose cells hold fewer than k others looks into further ones, the nearest first, until they do.
     Equal vectors are searched for once: each distinct one keeps its k + 1 smallest ids,
     which is all that any answer can need, so a large group of copies doesn't fill a cell.
@@ -162,6 +183,14 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
     sizes = {r["model"]: r["count"] for r in distinct.groupBy("model").count().collect()}
     centres = {m: np.array([r["u"] for r in sample(m, math.isqrt(n - 1) + 1, 0).collect()]) for m, n in sizes.items()}
 
+    probes = {}
+    for model in sizes:
+        asked = stored(sample(model, tuning, 1), "tuning")
+        exact = exact_topk(distinct.where(F.col("model") == model), asked, k).select("query_id", F.col("neighbor_id").alias("vec_id"))
+        vectors = {r["vec_id"]: r["u"] for r in asked.collect()}
+        pairs = [(vectors[r["query_id"]], r["u"]) for r in exact.join(distinct, "vec_id").select("query_id", "u").collect()]
+        centres[model], probes[model] = _cells_to_search(centres[model], pairs, recall)
+
     def in_cells(probes: dict[str, int], held: dict[str, np.ndarray] | None = None) -> DataFrame:
         """``distinct`` with the ``cells`` nearest to each vector, the nearest first.
 
@@ -180,17 +209,6 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
         return distinct.mapInPandas(run, "vec_id long, model string, u array<double>, cells array<string>")
 
     home = stored(in_cells(dict.fromkeys(sizes, 1)).withColumn("cell", F.col("cells")[0]).drop("cells"), "home_cells")
-    probes = {}
-    for model in sizes:
-        asked = stored(sample(model, tuning, 1), "tuning")
-        exact = exact_topk(distinct.where(F.col("model") == model), asked, k).select("query_id", F.col("neighbor_id").alias("vec_id"))
-        vectors = {r["vec_id"]: np.array(r["u"]) for r in asked.collect()}
-        places = []
-        for r in exact.join(home, "vec_id").select("query_id", "cell").collect():
-            near = centres[model] @ vectors[r["query_id"]]
-            places.append(1 + (near > near[int(r["cell"].rpartition("/")[2])]).sum())
-        probes[model] = int(np.quantile(places, recall, method="higher")) if places else 1
-
     held = {m: np.zeros(len(c), np.int64) for m, c in centres.items()}
     for r in home.groupBy("model", "cell").count().collect():
         held[r["model"]][int(r["cell"].rpartition("/")[2])] = r["count"]
@@ -198,7 +216,11 @@ def approximate_topk(v: DataFrame, k: int = 10, recall: float = TUNING_RECALL, t
     def blocks(rows: DataFrame) -> DataFrame:
         return packed(rows.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell"))
 
-    near = best_of_blocks(blocks(in_cells(probes, held).withColumn("cell", F.explode("cells"))), blocks(home), k)
+    # Few cells are searched by several tasks each, so that all cores have work.
+    tasks = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searchers = min(MOST_CELLS, max(1, tasks // max(1, sum(map(len, centres.values())))))
+    near = best_of_blocks(blocks(in_cells(probes, held).withColumn("cell", F.explode("cells"))), blocks(home), k,
+                          query_spread=searchers)
     # Back from distinct vectors to all: every copy has the others of its group and the copies of near vectors.
     own = distinct.select(F.col("vec_id").alias("query_id"), F.col("vec_id").alias("group"), F.lit(1.0).alias("cosine"))
     groups = near.select("query_id", F.col("neighbor_id").alias("group"), "cosine").union(own)

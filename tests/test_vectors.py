@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quarry.operators.nearest import best_of_blocks, packed
 from quarry.plans import vectors
 from quarry.plans.vectors import MODEL_DIMS
 from quarry.session import stored
@@ -105,6 +106,31 @@ def test_approximate_topk_recall_and_copies(spark):
     assert hits >= 0.9 * 10 * len(u)
 
 
+@pytest.mark.parametrize("dealt", [{}, {"spread": 2, "query_spread": 3}])
+def test_best_of_many_blocks(spark, dealt):
+    """Made-up vectors that fill several blocks, 40 of them equal."""
+    u = np.random.default_rng(7).normal(size=(2600, 8))
+    u[100:140] = u[100]
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    v = spark.createDataFrame([(i, "m", x.tolist()) for i, x in enumerate(u)], "vec_id long, cell string, u array<double>")
+    cosine = u @ u.T
+    np.fill_diagonal(cosine, -1)
+    got = best_of_blocks(packed(v), packed(v), 5, **dealt).toPandas().sort_values(["query_id", "rank"])
+    assert (got["query_id"].to_numpy() == np.repeat(np.arange(len(u)), 5)).all() and (got["neighbor_id"] != got["query_id"]).all()
+    assert np.allclose(got["cosine"].to_numpy().reshape(-1, 5), -np.sort(-cosine, axis=1)[:, :5], atol=1e-12)
+
+
+def test_a_vector_is_sent_to_few_cells():
+    """Made-up vectors without clusters: neighbours lie in many of 400 small cells, but in few large ones."""
+    rng = np.random.default_rng(8)
+    centres, asked = rng.normal(size=(400, 24)), rng.normal(size=(500, 24))
+    centres, asked, found = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (centres, asked, asked + 0.7 * rng.normal(size=asked.shape)))
+    kept, n = vectors._cells_to_search(centres, list(zip(asked, found)), 0.97)
+    near = np.argsort(-(asked @ kept.T), axis=1)[:, :n]
+    assert n <= vectors.MOST_CELLS <= len(kept) < 400
+    assert (near == (found @ kept.T).argmax(axis=1)[:, None]).any(axis=1).mean() >= 0.97
+
+
 def test_approximate_topk_of_small_groups(spark):
     """Made-up groups of 20 near copies, and 25 groups of 9 far from all others.
 
