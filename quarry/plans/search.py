@@ -11,6 +11,8 @@ from quarry.sources.tables import Tables
 
 K1, B = 1.2, 0.75
 BROADCAST_MAX_ROWS = 2_000_000
+# A task scores documents of about this many words, so its memory doesn't grow with the corpus.
+TASK_WORDS = 1_000_000
 
 
 def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -26,8 +28,9 @@ def best_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     texts = (docs.select("doc_id", letter_digit_tokens(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
              .withColumn("n", F.size("tokens")))
     corpus = texts.agg(F.count(F.lit(1)).alias("size"), F.avg("n").alias("length")).first()
+    tasks = 1 + int(corpus["size"] * (corpus["length"] or 0)) // TASK_WORDS
     found = (texts.select("doc_id", "n", F.explode("tokens").alias("token"))
-             .join(asked.select("token").distinct(), "token", "left_semi").repartition("doc_id")
+             .join(asked.select("token").distinct(), "token", "left_semi").repartition(tasks, "doc_id")
              .groupBy("doc_id", "n", "token").agg(F.count(F.lit(1)).alias("f")))
     df = F.count(F.lit(1))
     weights = stored(found.groupBy("token").agg(F.log(1 + (F.lit(corpus["size"]) - df + 0.5) / (df + 0.5)).alias("idf")), "idf")

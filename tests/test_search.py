@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from quarry.plans import search
 from quarry.plans.search import best_documents, document_search
 from quarry.sources.tables import read_table
 
@@ -45,3 +46,13 @@ def test_search_without_matches(spark):
     queries = spark.createDataFrame([(1, "TWO two"), (2, "three"), (3, None)], "item_id long, text string")
     assert [(r.item_id, r.rank, r.doc_id) for r in best_documents(docs, queries).collect()] == [(1, 1, 3)]
     assert best_documents(docs.where("false"), queries).count() == 0
+
+
+def test_larger_corpora_are_scored_by_more_tasks(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(i, f"red w{i} blue") for i in range(100)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "blue w7")], "item_id long, text string")
+    monkeypatch.setattr(search, "TASK_WORDS", 30, raising=False)
+    best = best_documents(docs, asked, 2)
+    best.explain()
+    assert re.search(r"hashpartitioning\(doc_id#\d+L, 11\)", capsys.readouterr().out)
+    assert [(r.rank, r.doc_id) for r in best.orderBy("rank").collect()] == [(1, 7), (2, 0)]
