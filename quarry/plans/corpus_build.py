@@ -21,23 +21,24 @@ from pyspark.sql import functions as F
 from quarry.functions.text import words
 from quarry.plans.corpus import contamination, exact_groups, near_duplicate_clusters, quality_signals, redact_documents
 from quarry.plans.crawl import extract_text, latest_state
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
 
 
 def build_corpus(spark: SparkSession, fetches: DataFrame, eval_items: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {k: f"{out_dir}/{k}" for k in ("corpus", "dropped", "stage_counts")}
-    latest = latest_state(fetches).where("latest is not null").select("latest.fetch_id", "url_norm").checkpoint()
-    pages = (extract_text(fetches.join(latest, "fetch_id", "left_semi")).join(latest, "fetch_id")
-             .select("fetch_id", "url_norm", "text")).checkpoint()
+    latest = latest_state(fetches).where("latest is not null").select("latest.fetch_id", "url_norm")
+    latest = stored(latest, "latest")
+    pages = stored(extract_text(fetches.join(latest, "fetch_id", "left_semi")).join(latest, "fetch_id")
+                   .select("fetch_id", "url_norm", "text"), "pages")
     n_latest = latest.count()
     counts = [("latest_pages", fetches.count(), n_latest), ("extract_text", n_latest, pages.count())]
     dropped = []
 
     def stage(name: str, before: DataFrame, keep_ids: DataFrame) -> DataFrame:
-        after = before.join(keep_ids, "fetch_id", "left_semi").checkpoint()
-        dropped.append(before.join(keep_ids, "fetch_id", "left_anti").select("fetch_id", "url_norm",
-                                                                              F.lit(name).alias("stage")))
+        after = stored(before.join(keep_ids, "fetch_id", "left_semi"), name)
+        # What is dropped follows from the stored pages, so that no stage's work is done twice.
+        dropped.append(before.join(after, "fetch_id", "left_anti").select("fetch_id", "url_norm", F.lit(name).alias("stage")))
         counts.append((name, counts[-1][2], after.count()))
         return after
 
